@@ -9,21 +9,24 @@ from pyspark.sql import types as T
 from fleetcast.functions.fares import FareRule, load_rules
 from fleetcast.operators import cleaning
 from fleetcast.operators.features import feature_matrix, monthly_measures, revenue_labels
-from fleetcast.schema import CLEAN_COLUMNS
+from fleetcast.schema import CLEAN_COLUMNS, TRIP_COLUMNS
 from fleetcast.sources.trip_store import load_range, read_table
 
 REPORT_DIGITS = 6
 
 
 def rounded(df: DataFrame, digits: int = REPORT_DIGITS) -> DataFrame:
-    """Round every double column (and arrays of doubles) of a report to ``digits`` places.
+    """Round computed double columns (and arrays of doubles) of a report to ``digits`` places.
 
     Sums and means computed in a different order differ in their last bits;
-    reports are rounded so that re-runs and other engines agree.
+    reports are rounded so that re-runs and other engines agree.  Stored trip
+    columns are passed through unchanged.
     """
     cols = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, T.DoubleType):
+        if f.name in TRIP_COLUMNS:
+            cols.append(F.col(f.name))
+        elif isinstance(f.dataType, T.DoubleType):
             cols.append(F.round(F.col(f.name), digits).alias(f.name))
         elif isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.DoubleType):
             cols.append(F.transform(F.col(f.name), lambda x: F.round(x, digits)).alias(f.name))
@@ -46,6 +49,25 @@ class Tables:
     def trip_log(self) -> DataFrame:
         return self.read("trip_log")
 
+    def input_paths(self) -> list[str]:
+        """Files whose contents determine the trip-derived tables (for caching models)."""
+        return [f"{self.dir}/trip_log.parquet", f"{self.dir}/fare_rules.parquet"]
+
+
+class StoreTables(Tables):
+    """Input tables whose trips come from a trip store folder instead of ``trip_log``."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, store_path: str):
+        super().__init__(spark, tables_dir)
+        self.store_path = store_path
+
+    @property
+    def trip_log(self) -> DataFrame:
+        return self.spark.read.parquet(self.store_path).select(*TRIP_COLUMNS)
+
+    def input_paths(self) -> list[str]:
+        return [self.store_path, f"{self.dir}/fare_rules.parquet"]
+
     def rules(self) -> list[FareRule]:
         return load_rules(self.read("fare_rules"))
 

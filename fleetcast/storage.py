@@ -50,3 +50,39 @@ def save_and_read(df: DataFrame, root: str, name: str, partition_by=None) -> Dat
     spark = df.sparkSession
     save_table(df, root, name, partition_by)
     return read_table(spark, root, name)
+
+
+def _fs_and_path(path: str):
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path[len("file:"):]
+    elif "://" not in path:
+        path = "file://" + path
+    return pafs.FileSystem.from_uri(path)
+
+
+def exists(path: str) -> bool:
+    """True when a file or folder exists at ``path`` (local, HDFS or object store URI)."""
+    from pyarrow import fs as pafs
+
+    filesystem, p = _fs_and_path(path)
+    return filesystem.get_file_info(p).type != pafs.FileType.NotFound
+
+
+def fingerprint(paths: list[str]) -> str:
+    """A short key from the sizes and modification times of input files or folders."""
+    import hashlib
+
+    from pyarrow import fs as pafs
+
+    h = hashlib.sha1()
+    for path in paths:
+        filesystem, p = _fs_and_path(path)
+        info = filesystem.get_file_info(p)
+        infos = [info]
+        if info.type == pafs.FileType.Directory:
+            infos = filesystem.get_file_info(pafs.FileSelector(p, recursive=True))
+        for i in sorted(infos, key=lambda i: i.path):
+            h.update(f"{i.path}|{i.size}|{i.mtime_ns}".encode())
+    return h.hexdigest()[:16]

@@ -26,9 +26,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 4)
+        return v
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), 4)
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -37,10 +37,10 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in row)
 
 
-def assert_same_rows(spark_df, tables_dir: str, sql: str, rel_tol: float = 1e-6):
+def assert_same_rows(spark_df, tables_dir: str, sql: str, rel_tol: float = 1e-9, abs_tol: float = 2e-6):
     """Spark and DuckDB give the same multiset of rows, column for column."""
     cols, expected = duckdb_rows(tables_dir, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
@@ -51,6 +51,6 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, rel_tol: float = 1e-6)
     for a, b in zip(g, e):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-3), (a, b)
+                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=abs_tol), (a, b)
             else:
                 assert x == y, (a, b)
