@@ -34,9 +34,18 @@ class CleaningOutputs:
 
 
 def run_cleaning(
-    trips: DataFrame, rules: list[FareRule], out_dir: str, tariff: Tariff = Tariff(), k: float = 1.5
+    trips: DataFrame,
+    rules: list[FareRule],
+    out_dir: str,
+    tariff: Tariff = Tariff(),
+    k: float = 1.5,
+    reports: bool = True,
 ) -> CleaningOutputs:
-    """Clean ``trips`` year by year and write the job's tables below ``out_dir``."""
+    """Clean ``trips`` year by year and write the job's tables below ``out_dir``.
+
+    With ``reports=False`` only the staged, fence and clean tables are
+    written (fence report and audit are left as lazy frames).
+    """
     staged = storage.save_and_read(cleaning.stage_trips(trips, rules, tariff), out_dir, "staged", ["year"])
     passing = staged.where(F.col("drop_step").isNull())
     fences = storage.save_and_read(cleaning.fit_log_iqr_fences(passing, by=["year"], k=k), out_dir, "fences")
@@ -44,6 +53,9 @@ def run_cleaning(
     clean = storage.save_and_read(
         cleaning.drop_flagged(flagged).select(*CLEAN_COLUMNS, "year"), out_dir, "clean_trips", ["year"]
     )
-    report = storage.save_and_read(cleaning.fence_report(flagged, fences), out_dir, "fence_report")
-    audit = storage.save_and_read(cleaning.cleaning_audit(trips, staged, flagged), out_dir, "cleaning_audit")
+    report = cleaning.fence_report(flagged, fences)
+    audit = cleaning.cleaning_audit(trips, staged, flagged)
+    if reports:
+        report = storage.save_and_read(report, out_dir, "fence_report")
+        audit = storage.save_and_read(audit, out_dir, "cleaning_audit")
     return CleaningOutputs(clean, report, audit, fences)

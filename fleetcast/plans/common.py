@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcast.functions.fares import FareRule, load_rules
-from fleetcast.operators import cleaning
+from fleetcast import storage
+from fleetcast.plans.cleaning_job import run_cleaning
 from fleetcast.operators.features import feature_matrix, monthly_measures, revenue_labels
 from fleetcast.schema import CLEAN_COLUMNS, TRIP_COLUMNS
 from fleetcast.sources.trip_store import load_range, read_table
@@ -41,6 +42,7 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.dir = tables_dir
+        self._clean: dict[int, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.dir, name)
@@ -58,9 +60,16 @@ class Tables:
         return load_rules(self.read("fare_rules"))
 
     def clean_year(self, year: int) -> DataFrame:
-        """Cleaned trips starting in ``year``; cleaning is per year, so only that year is read."""
-        trips = load_range(self.trip_log, year=year)
-        return cleaning.clean_trips(trips, self.rules()).clean.select(*CLEAN_COLUMNS)
+        """Cleaned trips starting in ``year``; cleaning is per year, so only that year is read.
+
+        The cleaning job runs once per year and object, writing its staged and
+        clean tables below the checkpoint directory; later uses read them back.
+        """
+        if year not in self._clean:
+            trips = load_range(self.trip_log, year=year)
+            out = run_cleaning(trips, self.rules(), storage.scratch_dir(self.spark, f"clean-{year}"), reports=False)
+            self._clean[year] = out.clean.select(*CLEAN_COLUMNS)
+        return self._clean[year]
 
     def measures(self, year: int) -> DataFrame:
         return monthly_measures(self.clean_year(year))
