@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from fleetcast import storage
 from fleetcast.operators import approx, cleaning, features, profiles, trend
 from fleetcast.plans.common import Tables, rounded
-from fleetcast.schema import MEASURES
-from fleetcast.sources.trip_store import load_range
 
 FEATURE_YEAR = 2015
 LABEL_YEAR = 2016

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.functions.calendar import daytime_flag, is_federal_holiday, workday_flag
-from fleetcast.functions.fares import FareRule, with_fare_model
+from fleetcast.functions.fares import FareRule
 from fleetcast.functions.geo import haversine_miles
 from fleetcast.functions.parsing import parse_money, parse_timestamp
 from fleetcast.operators import cleaning, features, trend
