@@ -162,3 +162,17 @@ COHORT_FILTER_SQL = f"""{_TWO_YEARS}
 SELECT taxi_id, period, round(r1, 6) AS revenue FROM series
 WHERE taxi_id IN (SELECT taxi_id FROM taxi_cohorts WHERE cohort = 'test')
   AND taxi_id NOT IN (SELECT taxi_id FROM taxi_cohorts WHERE cohort = 'excluded')"""
+
+_MATRIX_COLUMNS = ", ".join(
+    f"list({m} ORDER BY month) AS {m}" if m in ("count", "max_break_hrs", "avg_break_hrs")
+    else f"list(round({m}, 6) ORDER BY month) AS {m}"
+    for m in [
+        "count", "total_daytime0", "total_daytime1", "max_break_hrs", "avg_break_hrs", "miles_mean", "total_25p",
+        "total_50p", "total_75p", "total_mean", "seconds_mean", "total_sum", "total_workday0", "total_workday1",
+    ]
+)
+
+BUILD_FEATURE_MATRIX_SQL = f"""{CLEANING_CTE}{_panel_cte(2015)}
+SELECT taxi_id, {_MATRIX_COLUMNS} FROM panel GROUP BY taxi_id"""
+
+DATASET_ROUNDTRIP_SQL = BUILD_FEATURE_MATRIX_SQL

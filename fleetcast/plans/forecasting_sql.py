@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the deterministic rolling-window jobs."""
 
 from fleetcast.plans.feature_reports_sql import _TWO_YEARS
+from fleetcast.plans.trip_reports_sql import CLEANING_CTE
 
 _WINDOWS = f"""{_TWO_YEARS}
 , s AS (SELECT taxi_id, list(r1 ORDER BY period) AS series FROM series GROUP BY taxi_id)
@@ -49,3 +50,41 @@ SELECT target_period, scope, count(*)::BIGINT AS taxis, round(avg(abs(forecast -
   round(avg(actual), 6) AS mean_actual,
   round(CASE WHEN avg(actual) <> 0 THEN avg(abs(forecast - actual)) / avg(actual) END, 6) AS ratio2
 FROM scoped GROUP BY target_period, scope"""
+
+_MEASURES = [
+    "count", "total_daytime0", "total_daytime1", "max_break_hrs", "avg_break_hrs", "miles_mean", "total_25p",
+    "total_50p", "total_75p", "total_mean", "seconds_mean", "total_sum", "total_workday0", "total_workday1",
+]
+_INTEGER = ("count", "max_break_hrs", "avg_break_hrs")
+
+
+def _year_panel(year: int, tag: str) -> str:
+    """The dense panel CTE of one year with its relations renamed ``<name>_<tag>``."""
+    import re
+
+    from fleetcast.plans.feature_reports_sql import _panel_cte
+
+    cte = _panel_cte(year)
+    for name in ("ctw", "ct", "tm", "hrs", "gaps", "br", "grid", "panel"):
+        cte = re.sub(rf"\b{name}\b(?= AS \()", f"{name}_{tag}", cte)
+        cte = re.sub(rf"(FROM|JOIN) {name}\b", rf"\1 {name}_{tag}", cte)
+        cte = re.sub(rf"\b{name}\.", f"{name}_{tag}.", cte)
+    return cte
+
+
+def _window_list(m: str) -> str:
+    value = f"{m}" if m in _INTEGER else f"round({m}, 6)"
+    return f"list({value} ORDER BY period)[o.range:o.range + 11] AS {m}"
+
+
+FEATURE_WINDOWS_SQL = f"""{CLEANING_CTE}{_year_panel(2015, "a")}{_year_panel(2016, "b")}
+, both_years AS (SELECT DISTINCT taxi_id FROM panel_a JOIN panel_b USING (taxi_id))
+, periods AS (
+  SELECT taxi_id, month AS period, * EXCLUDE (taxi_id, month) FROM panel_a WHERE taxi_id IN (SELECT taxi_id FROM both_years)
+  UNION ALL
+  SELECT taxi_id, month + 12, * EXCLUDE (taxi_id, month) FROM panel_b WHERE taxi_id IN (SELECT taxi_id FROM both_years)
+)
+SELECT taxi_id, o.range::INTEGER AS origin, {", ".join(_window_list(m) for m in _MEASURES)},
+  round(list(total_sum ORDER BY period)[o.range + 12], 6) AS label
+FROM periods, range(1, 13) o
+GROUP BY taxi_id, o.range"""

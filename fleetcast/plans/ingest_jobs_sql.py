@@ -111,3 +111,29 @@ EXPORT_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
 FROM trip_exports"""
     for c in _EXPORT_COLUMNS
 )
+
+CSV_SCAN_SQL = f"""
+SELECT {TRIP_COLUMN_LIST} FROM trip_exports"""
+
+ID_MAPPING_SCAN_SQL = """
+SELECT taxi_id, raw_id FROM taxi_codes"""
+
+STREAM_TRIP_EXPORTS_SQL = INGEST_TRIP_EXPORTS_SQL
+
+STREAM_MONTHLY_REVENUE_SQL = f"""
+WITH {PARSED_CTE.strip()}
+SELECT taxi_id, year, month, count(*)::BIGINT AS trips, round(coalesce(sum(trip_total), 0.0), 6) AS revenue
+FROM loaded GROUP BY taxi_id, year, month"""
+
+
+def _stream_fare_flags() -> str:
+    from fleetcast.plans.trip_reports_sql import FARE_FLAGS_CTE
+
+    return f"""
+WITH {PARSED_CTE.strip()}, src AS (SELECT * FROM loaded), {FARE_FLAGS_CTE.strip()}
+SELECT {TRIP_COLUMN_LIST}, year, month, round(model_miles, 6) AS model_miles, round(model_fare, 6) AS model_fare,
+  round(abs_fare_diff, 6) AS abs_fare_diff, round(abs_pct_diff, 6) AS abs_pct_diff, Model_outliers
+FROM fare_flagged"""
+
+
+STREAM_FARE_RULE_FLAGS_SQL = _stream_fare_flags()

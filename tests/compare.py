@@ -49,8 +49,12 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, rel_tol: float = 1e-9,
     g = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
     e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     for a, b in zip(g, e):
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=abs_tol), (a, b)
-            else:
-                assert x == y, (a, b)
+        assert _close(a, b, rel_tol, abs_tol), (a, b)
+
+
+def _close(x, y, rel_tol, abs_tol) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel_tol, abs_tol=abs_tol)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(u, v, rel_tol, abs_tol) for u, v in zip(x, y))
+    return x == y

@@ -20,6 +20,8 @@ CASES = [
     ("ranked_predictions", sql.RANKED_PREDICTIONS_SQL),
     ("multi_year_panel", sql.MULTI_YEAR_PANEL_SQL),
     ("cohort_filter", sql.COHORT_FILTER_SQL),
+    ("build_feature_matrix", sql.BUILD_FEATURE_MATRIX_SQL),
+    ("dataset_roundtrip", sql.DATASET_ROUNDTRIP_SQL),
 ]
 
 
