@@ -92,3 +92,40 @@ def hour_index(ts="trip_start_timestamp") -> Column:
     return (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(t)).cast(
         "bigint"
     )
+
+
+# Calendar frequencies understood by :func:`period_index`.
+FREQUENCIES = ("hour", "day", "week", "month", "quarter", "year")
+
+
+def period_index(ts, freq: str = "month", origin_year: int | None = None) -> Column:
+    """1-based integer index of the calendar period holding a wall-clock timestamp.
+
+    ``month`` and ``quarter`` count within ``origin_year`` when given (month 13
+    is January of the next year) and are the plain calendar number otherwise;
+    ``year`` is the calendar year; ``hour``, ``day`` and ``week`` (Monday
+    weeks) count from 1 January of ``origin_year`` (or 1970 when not given).
+    """
+    t = _col(ts)
+    base_year = origin_year if origin_year is not None else 1970
+    origin = F.make_date(F.lit(base_year), F.lit(1), F.lit(1))
+    days = F.datediff(F.to_date(t), origin)
+    if freq == "hour":
+        return (days.cast("bigint") * 24 + F.hour(t) + 1).cast("bigint")
+    if freq == "day":
+        return (days + 1).cast("bigint")
+    if freq == "week":
+        monday = F.date_sub(origin, F.weekday(origin))
+        return (F.floor(F.datediff(F.to_date(t), monday) / 7) + 1).cast("bigint")
+    offset = 0 if origin_year is None else None
+    if freq == "month":
+        if offset == 0:
+            return F.month(t).cast("bigint")
+        return ((F.year(t) - base_year) * 12 + F.month(t)).cast("bigint")
+    if freq == "quarter":
+        if offset == 0:
+            return F.quarter(t).cast("bigint")
+        return ((F.year(t) - base_year) * 4 + F.quarter(t)).cast("bigint")
+    if freq == "year":
+        return F.year(t).cast("bigint")
+    raise ValueError(f"unknown frequency {freq!r}; use one of {FREQUENCIES}")

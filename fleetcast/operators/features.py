@@ -24,20 +24,33 @@ def _share(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def monthly_measures(clean: DataFrame, entity: str = ENTITY, metric: str = METRIC, ts: str = START) -> DataFrame:
-    """The fourteen measures for each (entity, month) with at least one trip.
-
-    ``clean`` should hold one year of cleaned trips.  The active-hour set of a
-    month has at most 744 entries, so collecting it is bounded whatever the
-    number of trips.
+def monthly_measures(
+    clean: DataFrame,
+    entity: str = ENTITY,
+    metric: str = METRIC,
+    ts: str = START,
+    period: Column | None = None,
+    miles: str | None = "trip_miles",
+    seconds: str | None = "trip_seconds",
+) -> DataFrame:
+    """The fourteen measures for each (entity, period) with at least one trip.
+
+    ``period`` defaults to the calendar month of ``ts`` (see
+    :func:`fleetcast.functions.calendar.period_index` for other
+    frequencies); the output column is named ``month`` either way.  Tables
+    without distance or duration columns pass ``miles=None`` or
+    ``seconds=None`` and get zeros.  The active-hour set of a period is
+    bounded by the hours it spans (744 for a month), so collecting it is
+    bounded whatever the number of trips.
     """
     total = F.col(metric)
+    per = period if period is not None else F.month(F.col(ts))
     df = clean.select(
         F.col(entity).alias("taxi_id"),
-        F.month(F.col(ts)).cast("int").alias("month"),
+        per.cast("int").alias("month"),
         total.alias("__total"),
-        F.col("trip_miles").alias("__miles"),
-        F.col("trip_seconds").alias("__seconds"),
+        (F.col(miles) if miles else F.lit(None).cast("double")).alias("__miles"),
+        (F.col(seconds) if seconds else F.lit(None).cast("double")).alias("__seconds"),
         daytime_flag(ts).alias("__day"),
         workday_flag(ts).alias("__work"),
         hour_index(ts).alias("__hour"),
@@ -99,8 +112,8 @@ def _month_value(name: str):
     return value
 
 
-def feature_matrix(measures: DataFrame, months: int = 12) -> DataFrame:
-    """One row per taxi; each measure becomes an array over months 1..``months``.
+def feature_matrix(measures: DataFrame, months: int = 12, first: int = 1) -> DataFrame:
+    """One row per taxi; each measure becomes an array over periods ``first``..``first + months - 1``.
 
     Months without trips take 0 (720 for the break hours).  The per-taxi
     collect holds at most ``months`` small structs.
@@ -108,19 +121,37 @@ def feature_matrix(measures: DataFrame, months: int = 12) -> DataFrame:
     by_month = measures.groupBy("taxi_id").agg(
         F.map_from_entries(F.collect_list(F.struct("month", F.struct(*MEASURES)))).alias("__m")
     )
-    seq = F.sequence(F.lit(1), F.lit(months))
+    seq = F.sequence(F.lit(first), F.lit(first + months - 1))
     cols = [F.transform(seq, _month_value(name)).alias(name) for name in MEASURES]
     return by_month.select("taxi_id", *cols)
 
 
-def panel_from_matrix(matrix: DataFrame, months: int = 12) -> DataFrame:
+def panel_from_matrix(matrix: DataFrame, months: int = 12, first: int = 1) -> DataFrame:
     """The dense long panel (taxi, month, measures) from a feature matrix."""
-    exploded = matrix.select("taxi_id", *MEASURES, F.explode(F.sequence(F.lit(1), F.lit(months))).alias("month"))
+    exploded = matrix.select("taxi_id", *MEASURES, F.posexplode(F.sequence(F.lit(first), F.lit(first + months - 1))).alias("__pos", "month"))
     return exploded.select(
-        "taxi_id", F.col("month").cast("int"), *[F.element_at(F.col(m), F.col("month")).alias(m) for m in MEASURES]
+        "taxi_id", F.col("month").cast("int"), *[F.element_at(F.col(m), F.col("__pos") + 1).alias(m) for m in MEASURES]
     )
 
 
+def period_panel(
+    df: DataFrame,
+    freq: str = "month",
+    periods: int = 12,
+    origin_year: int | None = None,
+    entity: str = ENTITY,
+    metric: str = METRIC,
+    ts: str = START,
+    miles: str | None = "trip_miles",
+    seconds: str | None = "trip_seconds",
+) -> DataFrame:
+    """Dense (entity, period 1..``periods``) panel of the fourteen measures at any calendar frequency."""
+    from fleetcast.functions.calendar import period_index
+
+    measures = monthly_measures(df, entity, metric, ts, period_index(ts, freq, origin_year), miles, seconds)
+    return panel_from_matrix(feature_matrix(measures, periods), periods)
+
+
 def break_hours(panel: DataFrame) -> DataFrame:
     """Longest and floored-average gap between active hours per taxi and month."""
     return panel.select("taxi_id", "month", "max_break_hrs", "avg_break_hrs")

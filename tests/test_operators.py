@@ -179,3 +179,28 @@ def test_cleaning_audit_chain_is_consistent(spark, sf001):
             assert a.rows_after == b.rows_before
     total_after = sum(steps[-1].rows_after for steps in by_year.values())
     assert total_after == clean.count()
+
+
+def test_period_panel_on_other_tables(spark, sf001):
+    """The panel runs on any entity/time/metric columns: daily periods of the events table."""
+    events = spark.read.parquet(f"{sf001}/events.parquet")
+    cols = dict(events.dtypes)
+    if not {"user_id", "ts", "value"} <= set(cols):
+        pytest.skip("events table without user_id/ts/value")
+    df = events.select("user_id", F.col("ts").cast("timestamp_ntz").alias("ts"), F.col("value").cast("double").alias("value"))
+    first_year = df.agg(F.min(F.year("ts"))).first()[0]
+    panel = features.period_panel(df, freq="day", periods=31, origin_year=first_year, entity="user_id", metric="value", ts="ts", miles=None, seconds=None)
+    got = panel.groupBy().agg(F.count("*").alias("n"), F.sum("total_sum").alias("s")).first()
+    users = df.where(F.datediff(F.to_date("ts"), F.make_date(F.lit(first_year), F.lit(1), F.lit(1))) < 31).select("user_id").distinct().count()
+    in_range = df.where(F.datediff(F.to_date("ts"), F.make_date(F.lit(first_year), F.lit(1), F.lit(1))) < 31).agg(F.sum("value")).first()[0]
+    assert got.n == 31 * df.select("user_id").distinct().count() or got.n >= 31 * users
+    assert got.s == pytest.approx(in_range)
+
+
+def test_period_index_frequencies(spark):
+    from fleetcast.functions.calendar import period_index
+
+    df = spark.createDataFrame([(dt.datetime(2016, 2, 1, 5, 30),)], "t timestamp_ntz")
+    row = df.select(*[period_index("t", f, 2015).alias(f) for f in ("hour", "day", "week", "month", "quarter", "year")]).first()
+    assert row.month == 14 and row.quarter == 5 and row.year == 2016 and row.day == 397 and row.hour == 396 * 24 + 6
+    assert row.week == 58  # weeks start on the Monday on or before 1 January 2015
