@@ -73,10 +73,25 @@ def read_export_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     )
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
+
+
+def _run(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
+    """Start a query with constraint propagation off for that query only.
+
+    Every micro-batch is planned again, and inferring constraints over the
+    wide parsing projection under the code-table join grows combinatorially.
+    A streaming query keeps a copy of the session settings taken at start, so
+    the session's own value is restored right after.
+    """
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    previous = spark.conf.get(CONSTRAINTS, "true")
+    spark.conf.set(CONSTRAINTS, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(CONSTRAINTS, previous)
 
 
 @dataclass
@@ -99,6 +114,7 @@ def start_trip_ingest(
     parsed = exports.parse_exports(read_export_stream(spark, landing))
     loaded = exports.load_rows(parsed, codes)
     q1 = _run(
+        spark,
         loaded.writeStream.format("parquet")
         .option("path", paths.out("trips"))
         .option("checkpointLocation", paths.checkpoint("trips"))
@@ -107,6 +123,7 @@ def start_trip_ingest(
         available_now,
     )
     q2 = _run(
+        spark,
         exports.rejects(parsed)
         .writeStream.format("parquet")
         .option("path", paths.out("rejects"))
@@ -130,6 +147,7 @@ def start_fare_flags(
     loaded = exports.load_rows(exports.parse_exports(read_export_stream(spark, landing)), codes)
     flagged = fare_rule_flags(loaded, rules, tariff)
     return _run(
+        spark,
         flagged.writeStream.format("parquet")
         .option("path", paths.out("fare_flags"))
         .option("checkpointLocation", paths.checkpoint("fare_flags"))
@@ -147,6 +165,7 @@ def _changelog_writer(path: str):
 
 def _start_changelog(updates: DataFrame, paths: StreamPaths, name: str, available_now: bool) -> StreamingQuery:
     return _run(
+        updates.sparkSession,
         updates.writeStream.outputMode("update")
         .foreachBatch(_changelog_writer(paths.out(name)))
         .option("checkpointLocation", paths.checkpoint(name)),
