@@ -1,5 +1,6 @@
 """Sketch-based queries against brute-force exact answers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.plans import feature_reports, trip_reports
@@ -13,7 +14,9 @@ def _rank_ok(values, q, p):
     return bool(ranks) and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_approx_quartiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quartiles_within_rank_error(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     approx = feature_reports.approx_total_quantiles(spark, sf001).collect()
     clean = Tables(spark, sf001).clean_year(2015)
     groups = clean.groupBy("taxi_id", F.month("trip_start_timestamp").alias("month")).agg(F.collect_list("trip_total").alias("v"))
@@ -26,7 +29,9 @@ def test_approx_quartiles_within_rank_error(spark, sf001):
             assert _rank_ok(values, q, p), (r, p)
 
 
-def test_approx_distinct_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     approx = {(r.year, r.month): r for r in feature_reports.approx_distinct_taxis(spark, sf001).collect()}
     trips = spark.read.parquet(f"{sf001}/trip_log.parquet")
     exact = trips.groupBy(F.year("trip_start_timestamp").alias("y"), F.month("trip_start_timestamp").alias("m")).agg(
@@ -37,7 +42,9 @@ def test_approx_distinct_within_five_percent(spark, sf001):
         assert a.trips == r.n and abs(a.taxis - r.d) <= 0.05 * r.d and a.taxis >= 1
 
 
-def test_approx_fence_report_matches_exact_groups(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_fence_report_matches_exact_groups(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     approx = {(r.year, r.bucket_start_s): r for r in feature_reports.approx_fence_report(spark, sf001).collect()}
     exact = {(r.year, r.bucket_start_s): r for r in trip_reports.fence_report(spark, sf001).collect()}
     assert set(approx) == set(exact)
