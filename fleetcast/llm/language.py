@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -234,14 +235,16 @@ def predictions(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     return identify(rows, model, "doc_id long, lang_pred string, score double", output)
 
 
-def known(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The rows whose text is in a language that can be told, with their own columns."""
-    kept = documents.columns
+def labelled(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows whose language can be told, with all their columns; a null lang becomes the predicted one."""
 
     def output(batch: pa.RecordBatch, languages: list[str], scores: np.ndarray) -> pa.RecordBatch:
-        return batch.filter(pa.array([lang != UNDETERMINED for lang in languages], pa.bool_()))
+        at = batch.schema.get_field_index("lang")
+        lang = pc.coalesce(batch.column(at), pa.array(languages, batch.schema.field(at).type))
+        told = pa.array([found != UNDETERMINED for found in languages], pa.bool_())
+        return batch.set_column(at, batch.schema.field(at), lang).filter(told)
 
-    return identify(documents, model, documents.schema, output).select(*kept)
+    return identify(documents, model, documents.schema, output)
 
 
 def held_out(doc_id: Column) -> Column:
