@@ -30,7 +30,7 @@ def new_file(folder: str, name: str) -> Iterator[tuple[pa.NativeFile, str]]:
     path = f"{folder}/{uuid.uuid4().hex}-{name}"
     files, inner = _located(path)
     files.create_dir(_located(folder)[1], recursive=True)
-    with files.open_output_stream(inner) as out:
+    with files.open_output_stream(inner, compression=None) as out:
         yield out, path
 
 
