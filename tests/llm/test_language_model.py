@@ -30,10 +30,10 @@ def test_unigram_scores_equal_their_formula_with_and_without_rare_words(spark):
 
 def test_context_makes_unseen_texts_more_probable(spark):
     settings = lm.EntropyModel(classes=8, features=1 << 10, batch=64)
-    texts = ["one two three four " * 20, "three four one two " * 20] * 200
+    texts = ["one two three four " * 20, "three four one two " * 20] * 20
     counts, known, weights, work_dir = fitted(spark, documents(spark, texts), settings)
-    row = lm.score(documents(spark, ["two three four one two three"]), counts, known, weights, settings, work_dir).first()
-    assert row.base_score + 2 < row.score < 0
+    row = lm.score(documents(spark, ["one two three four " * 3]), counts, known, weights, settings, work_dir).first()
+    assert row.base_score + 4 < row.score < 0
 
 
 def test_empty_tables(spark):
