@@ -12,6 +12,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,12 @@ def id_arrays(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
 
+@lru_cache(maxsize=1)
+def _encoder(rank_file: str) -> PieceIds:
+    """The cache of pieces; a Python worker keeps it for its next tasks."""
+    return PieceIds(Merges(read_ranks(rank_file)))
+
+
 def encode(documents: DataFrame, rank_file: str) -> DataFrame:
     """doc_id and ids (array of int) of each row's whole text; a null text has no ids.
 
@@ -112,7 +119,7 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = PieceIds(Merges(read_ranks(rank_file)))
+        cache = _encoder(rank_file)
         for batch in W.slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), id_arrays(*cache.texts(*W.utf8(batch.column("text"))))], ["doc_id", "ids"])
 

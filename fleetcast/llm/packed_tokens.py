@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,13 @@ class LibraryPieces:
         return np.array([i for ids in found for i in ids], np.int64), np.array([len(ids) for ids in found], np.int64)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> tuple[PieceIds, int]:
+    """The cache of pieces and the bits per id; a Python worker keeps them for its next tasks."""
+    encode = LibraryPieces(tokenizer_file)
+    return PieceIds(encode), max(1, (encode.size - 1).bit_length())
+
+
 def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str) -> DataFrame:
     """Encode documents and write their ids to files below `folder`, by ascending doc_id.
 
@@ -114,8 +122,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str) -> Data
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = LibraryPieces(tokenizer_file)
-        cache, bits, part = PieceIds(encode), max(1, (encode.size - 1).bit_length()), TaskContext.get().partitionId()
+        (cache, bits), part = _encoder(tokenizer_file), TaskContext.get().partitionId()
         places, sizes, doc_ids, counts = [], [], [], []
         with new_file(folder, f"{part:06d}.ids") as (out, path):
             for batch in W.slices(batches, "text"):
