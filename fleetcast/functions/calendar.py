@@ -6,6 +6,8 @@ value, so results never depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -129,3 +131,16 @@ def period_index(ts, freq: str = "month", origin_year: int | None = None) -> Col
     if freq == "year":
         return F.year(t).cast("bigint")
     raise ValueError(f"unknown frequency {freq!r}; use one of {FREQUENCIES}")
+
+
+def period_number(ts, freq: str, year: int) -> Column:
+    """1-based number of the period holding a timestamp, counted from the one that holds 1 January of ``year``."""
+    return F.year(_col(ts)) - year + 1 if freq == "year" else period_index(ts, freq, year)
+
+
+def periods_in(freq: str, first_year: int, last_year: int) -> int:
+    """How many periods there are from 1 January of the first year to the end of the last one."""
+    first, last = dt.date(first_year, 1, 1), dt.date(last_year, 12, 31)
+    days, years = (last - first).days + 1, last_year - first_year + 1
+    weeks = ((last - first).days + first.weekday()) // 7 + 1
+    return {"hour": 24 * days, "day": days, "week": weeks, "month": 12 * years, "quarter": 4 * years, "year": years}[freq]

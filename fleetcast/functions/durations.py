@@ -18,13 +18,3 @@ def bucket_start(seconds="trip_seconds") -> Column:
 def bucket_end(start: Column) -> Column:
     """Upper bound (exclusive) of the bucket that starts at ``start``."""
     return (start + F.when(start >= 3600, F.lit(3600)).otherwise(F.lit(600))).cast("bigint")
-
-
-def bucket_label(start: Column) -> Column:
-    """Display label such as ``00 min ~ 10 min`` or ``01 hr ~ 02 hr``."""
-    return F.when(
-        start < 3600,
-        F.format_string("%02d min ~ %02d min", (start / 60).cast("int"), (start / 60 + 10).cast("int")),
-    ).otherwise(
-        F.format_string("%02d hr ~ %02d hr", (start / 3600).cast("int"), (start / 3600 + 1).cast("int"))
-    )

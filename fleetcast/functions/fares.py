@@ -46,12 +46,6 @@ def with_fare_model(df: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
     )
 
 
-# The fare rules table is configuration: a handful of rows.  Rules are
-# compiled into one column expression, so the trip table is never joined to
-# them; more rows than this signals a wrong input rather than a rule set.
-MAX_RULES = 1000
-
-
 @dataclass(frozen=True)
 class FareRule:
     """Flag a trip when ``trip_total <= total_at_most`` and ``measure >= at_least``."""
@@ -70,17 +64,14 @@ class FareRule:
 
 
 def load_rules(rules: DataFrame) -> list[FareRule]:
-    """Read a fare rules table (rule_id, total_at_most, measure, at_least)."""
-    rows = rules.select("rule_id", "total_at_most", "measure", "at_least").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} fare rules")
-    allowed = {"abs_fare_diff", "abs_pct_diff", "model_fare", "fare", "trip_total"}
-    out = []
-    for r in sorted(rows, key=lambda r: r.rule_id):
-        if r.measure not in allowed:
-            raise ValueError(f"unknown fare rule measure {r.measure!r}")
-        out.append(FareRule(int(r.rule_id), float(r.total_at_most), r.measure, float(r.at_least)))
-    return out
+    """Read a fare rules table (rule_id, total_at_most, measure, at_least).
+
+    The table is configuration.  Its rules become one column expression, so the
+    trip table is never joined to them; a measure can be any column of the
+    frame that the rules are applied to.
+    """
+    rows = rules.select("rule_id", "total_at_most", "measure", "at_least").collect()
+    return [FareRule(int(r.rule_id), float(r.total_at_most), r.measure, float(r.at_least)) for r in sorted(rows, key=lambda r: r.rule_id)]
 
 
 def any_rule_flag(rules: list[FareRule]) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.operators.cleaning import fence_report, fit_log_iqr_fences, flag_log_iqr
 from fleetcast.schema import ENTITY, METRIC, START
 
 # Rank accuracy of the quantile sketch: relative rank error about 1 / accuracy.
@@ -44,7 +43,26 @@ def approx_distinct_per_month(trips: DataFrame, rsd: float = DISTINCT_RSD) -> Da
 
 
 def approx_fence_report(passing: DataFrame, k: float = 1.5, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Fence report whose quartiles come from a quantile sketch of log totals."""
-    fences = fit_log_iqr_fences(passing, by=["year"], k=k, approx_accuracy=accuracy)
-    flagged = flag_log_iqr(passing, fences, by=["year"])
-    return fence_report(flagged, fences).drop("outside_share")
+    """Fence report whose quartiles come from a quantile sketch of log totals, in one aggregate."""
+    total = F.col(METRIC)
+    stats = (
+        passing.where(F.col("bucket_start_s").isNotNull())
+        .groupBy("year", "bucket_start_s", "bucket_end_s")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("fare").alias("avg_fare"),
+            F.avg("model_fare").alias("avg_model_fare"),
+            F.percentile_approx(F.when(total > 0, F.ln(total)), [0.25, 0.75], accuracy).alias("__q"),
+        )
+    )
+    q1, q3 = F.col("__q")[0], F.col("__q")[1]
+    return stats.select(
+        "year",
+        "bucket_start_s",
+        "bucket_end_s",
+        F.col("trips").cast("bigint"),
+        F.exp(q1 - F.lit(k) * (q3 - q1)).alias("lower"),
+        F.exp(q3 + F.lit(k) * (q3 - q1)).alias("upper"),
+        "avg_fare",
+        "avg_model_fare",
+    )

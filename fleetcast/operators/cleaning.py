@@ -65,11 +65,6 @@ def drop_zero_or_null(df: DataFrame, column: str = "trip_total") -> DataFrame:
     return df.where(F.col(column).isNotNull() & (F.col(column) != 0))
 
 
-def drop_nulls(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows whose ``column`` is null."""
-    return df.where(F.col(column).isNotNull())
-
-
 def fare_rule_flags(df: DataFrame, rules: list[FareRule], tariff: Tariff = Tariff()) -> DataFrame:
     """Add the four fare-model columns and ``Model_outliers``."""
     return with_fare_model(df, tariff).withColumn("Model_outliers", any_rule_flag(rules))
@@ -160,9 +155,9 @@ def fit_log_iqr_fences(
 def flag_log_iqr(df: DataFrame, fences: DataFrame, by: list[str] | None = None, metric: str = "trip_total") -> DataFrame:
     """Add ``IQR_outlier``: 1 when a fit row's log metric is strictly outside its fences.
 
-    The fences table has one row per group and bucket; adaptive execution
-    turns the join into a broadcast once that size is known, so the trip
-    table is not shuffled for it.
+    The fences table has one row per group and bucket.  Pass it read back from
+    storage: its size is then known when the join is planned, so it is
+    broadcast and the trip table is not shuffled.
     """
     by = list(by or [])
     keys = by + ["bucket_start_s"]

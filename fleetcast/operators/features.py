@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.functions.calendar import daytime_flag, hour_index, workday_flag
+from fleetcast.functions.calendar import daytime_flag, hour_index, period_number, periods_in, workday_flag
 from fleetcast.schema import ENTITY, INTEGER_MEASURES, MEASURES, METRIC, START
 
 # Break-hour values of a month with one active hour and with none.
@@ -137,7 +137,7 @@ def panel_from_matrix(matrix: DataFrame, months: int = 12, first: int = 1) -> Da
 def period_panel(
     df: DataFrame,
     freq: str = "month",
-    periods: int = 12,
+    periods: int | None = None,
     origin_year: int | None = None,
     entity: str = ENTITY,
     metric: str = METRIC,
@@ -145,13 +145,36 @@ def period_panel(
     miles: str | None = "trip_miles",
     seconds: str | None = "trip_seconds",
 ) -> DataFrame:
-    """Dense (entity, period 1..``periods``) panel of the fourteen measures at any calendar frequency."""
-    from fleetcast.functions.calendar import period_index
+    """Dense (entity, period 1..``periods``) panel of the fourteen measures at any calendar frequency.
 
-    measures = monthly_measures(df, entity, metric, ts, period_index(ts, freq, origin_year), miles, seconds)
+    Periods count from 1 January of ``origin_year``, by default the first year
+    with rows, and go to the end of the last year with rows.
+    """
+    years = df.agg(F.min(F.year(ts)).alias("first"), F.max(F.year(ts)).alias("last")).first()
+    origin = origin_year or years["first"] or 1970
+    if periods is None:
+        periods = periods_in(freq, origin, max(years["last"] or origin, origin))
+    measures = monthly_measures(df, entity, metric, ts, period_number(ts, freq, origin), miles, seconds)
     return panel_from_matrix(feature_matrix(measures, periods), periods)
 
 
+def period_labels(clean: DataFrame, year: int, freq: str = "week", entity: str = ENTITY, metric: str = METRIC, ts: str = START) -> DataFrame:
+    """``Y_total`` and one ``Y_<n>`` for each period of ``year`` per taxi; ``clean`` holds that year's trips.
+
+    Weeks run from Monday to Sunday and are cut at the year's ends.
+    """
+    number = period_number(ts, freq, year).cast("int")
+    sums = clean.groupBy(F.col(entity).alias("taxi_id"), number.alias("__n")).agg(F.coalesce(F.sum(metric), F.lit(0.0)).alias("__sum"))
+    by_taxi = sums.groupBy("taxi_id").agg(F.sum("__sum").alias("Y_total"), F.map_from_entries(F.collect_list(F.struct("__n", "__sum"))).alias("__m"))
+    periods = range(1, periods_in(freq, year, year) + 1)
+    return by_taxi.select("taxi_id", "Y_total", *[F.coalesce(F.col("__m")[n], F.lit(0.0)).alias(f"Y_{n}") for n in periods])
+
+
+def wide_matrix(matrix: DataFrame, months: int = 12) -> DataFrame:
+    """A feature matrix as a flat table with a column for each measure and month, such as ``count_1``."""
+    return matrix.select("taxi_id", *[F.element_at(m, i).alias(f"{m}_{i}") for m in MEASURES for i in range(1, months + 1)])
+
+
 def break_hours(panel: DataFrame) -> DataFrame:
     """Longest and floored-average gap between active hours per taxi and month."""
     return panel.select("taxi_id", "month", "max_break_hrs", "avg_break_hrs")

@@ -43,14 +43,12 @@ def run_cleaning(
 ) -> CleaningOutputs:
     """Clean ``trips`` year by year and write the job's tables below ``out_dir``.
 
-    With ``reports=False`` only the staged and clean tables are written
-    (fences, fence report and audit are left as lazy frames).
+    With ``reports=False`` the fence report and the audit are left as lazy frames.
     """
     staged = storage.save_and_read(cleaning.stage_trips(trips, rules, tariff), out_dir, "staged", ["year"])
     passing = staged.where(F.col("drop_step").isNull())
-    fences = cleaning.fit_log_iqr_fences(passing, by=["year"], k=k)
-    if reports:
-        fences = storage.save_and_read(fences, out_dir, "fences")
+    # Read back, the small fence table has a known size: Spark broadcasts it and leaves the trips where they are.
+    fences = storage.save_and_read(cleaning.fit_log_iqr_fences(passing, by=["year"], k=k), out_dir, "fences")
     flagged = cleaning.flag_log_iqr(passing, fences, by=["year"])
     clean = storage.save_and_read(
         cleaning.drop_flagged(flagged).select(*CLEAN_COLUMNS, "year"), out_dir, "clean_trips", ["year"]

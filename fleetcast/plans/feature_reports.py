@@ -64,6 +64,31 @@ def entity_profile(spark: SparkSession, tables_dir: str, year: int = FEATURE_YEA
     return rounded(profiles.entity_profile(Tables(spark, tables_dir).matrix(year)))
 
 
+def measure_trends(spark: SparkSession, tables_dir: str, year: int = FEATURE_YEAR) -> DataFrame:
+    """Fleet mean of all fourteen monthly measures."""
+    return rounded(profiles.measure_trends(Tables(spark, tables_dir).matrix(year)))
+
+
+def measure_profiles(spark: SparkSession, tables_dir: str, year: int = FEATURE_YEAR) -> DataFrame:
+    """Each taxi's mean month in all fourteen measures."""
+    return rounded(profiles.measure_profiles(Tables(spark, tables_dir).matrix(year)))
+
+
+def feature_matrix_wide(spark: SparkSession, tables_dir: str, year: int = FEATURE_YEAR, out_dir: str | None = None) -> DataFrame:
+    """The feature matrix with 168 named columns, written as the named table ``features_wide_<year>``."""
+    out_dir = out_dir or storage.scratch_dir(spark, "features")
+    return storage.save_and_read(features.wide_matrix(rounded(Tables(spark, tables_dir).matrix(year))), out_dir, f"features_wide_{year}")
+
+
+def period_revenue_labels(
+    spark: SparkSession, tables_dir: str, year: int = LABEL_YEAR, freq: str = "week", out_dir: str | None = None
+) -> DataFrame:
+    """Revenue labels per taxi and calendar period, written as the named table ``labels_<year>_<freq>``."""
+    out_dir = out_dir or storage.scratch_dir(spark, "labels")
+    labels = features.period_labels(Tables(spark, tables_dir).clean_year(year), year, freq)
+    return storage.save_and_read(rounded(labels), out_dir, f"labels_{year}_{freq}")
+
+
 def share_box_stats(spark: SparkSession, tables_dir: str, year: int = FEATURE_YEAR) -> DataFrame:
     """Box-plot statistics of taxis' mean workday and daytime revenue shares."""
     return rounded(profiles.share_box_stats(Tables(spark, tables_dir).matrix(year)))

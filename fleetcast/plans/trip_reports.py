@@ -22,12 +22,19 @@ from fleetcast.schema import CLEAN_COLUMNS, START, TRIP_COLUMNS
 from fleetcast.sources.trip_store import load_range
 
 
+def _monthly(clean: DataFrame) -> DataFrame:
+    return rounded(monthly_revenue(clean).select("taxi_id", "month", F.col("trip_count").cast("bigint"), "total_sum"))
+
+
 def monthly_clean_revenue(spark: SparkSession, tables_dir: str, year: int = 2015) -> DataFrame:
     """What each taxi earned in each month of ``year`` once bad trips are removed."""
+    return _monthly(Tables(spark, tables_dir).clean_year(year))
+
+
+def monthly_clean_revenue_unsaved(spark: SparkSession, tables_dir: str, year: int = 2015) -> DataFrame:
+    """The same in one lazy plan that writes no tables; for small inputs and first looks."""
     t = Tables(spark, tables_dir)
-    return rounded(monthly_revenue(t.clean_year(year)).select(
-        "taxi_id", "month", F.col("trip_count").cast("bigint"), "total_sum"
-    ))
+    return _monthly(cleaning.clean_trips(load_range(t.trip_log, year=year), t.rules()).clean)
 
 
 def _cleaning_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None):

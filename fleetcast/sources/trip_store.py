@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.schema import START, TRIP_COLUMNS
+from fleetcast.schema import START
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,13 +60,3 @@ def load_range(trips: DataFrame, year: int | None = None, start: str | None = No
 def with_partition_columns(df: DataFrame) -> DataFrame:
     """Add ``year`` and ``month`` of the trip start, the store's partition columns."""
     return df.withColumn("year", F.year(START).cast("int")).withColumn("month", F.month(START).cast("int"))
-
-
-def append_trips(df: DataFrame, store_path: str) -> None:
-    """Append typed trips to the store, partitioned by year and month."""
-    with_partition_columns(df.select(*TRIP_COLUMNS)).write.mode("append").partitionBy("year", "month").parquet(store_path)
-
-
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """Read the trip store with its partition columns."""
-    return spark.read.parquet(store_path)

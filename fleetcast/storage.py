@@ -8,21 +8,16 @@ file system.  Nothing here falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
-        )
-    return root.rstrip("/")
+    """The session's checkpoint directory, or its warehouse where none is set: both are shared on a cluster."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
@@ -52,37 +47,25 @@ def save_and_read(df: DataFrame, root: str, name: str, partition_by=None) -> Dat
     return read_table(spark, root, name)
 
 
-def _fs_and_path(path: str):
-    from pyarrow import fs as pafs
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that Spark uses for a path, and the path on it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
 
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = "file://" + path[len("file:"):]
-    elif "://" not in path:
-        path = "file://" + path
-    return pafs.FileSystem.from_uri(path)
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at ``path``."""
+    files, found = hadoop_path(spark, path)
+    return files.exists(found)
 
-def exists(path: str) -> bool:
-    """True when a file or folder exists at ``path`` (local, HDFS or object store URI)."""
-    from pyarrow import fs as pafs
 
-    filesystem, p = _fs_and_path(path)
-    return filesystem.get_file_info(p).type != pafs.FileType.NotFound
-
-
-def fingerprint(paths: list[str]) -> str:
-    """A short key from the sizes and modification times of input files or folders."""
-    import hashlib
-
-    from pyarrow import fs as pafs
-
-    h = hashlib.sha1()
+def fingerprint(spark: SparkSession, paths: list[str], settings: str = "") -> str:
+    """A short key from the names, sizes and modification times of input files or folders, and from settings."""
+    entries = []
     for path in paths:
-        filesystem, p = _fs_and_path(path)
-        info = filesystem.get_file_info(p)
-        infos = [info]
-        if info.type == pafs.FileType.Directory:
-            infos = filesystem.get_file_info(pafs.FileSelector(p, recursive=True))
-        for i in sorted(infos, key=lambda i: i.path):
-            h.update(f"{i.path}|{i.size}|{i.mtime_ns}".encode())
-    return h.hexdigest()[:16]
+        files, found = hadoop_path(spark, path)
+        listed = files.listFiles(found, True)
+        while listed.hasNext():
+            entry = listed.next()
+            entries.append(f"{entry.getPath()}|{entry.getLen()}|{entry.getModificationTime()}")
+    return hashlib.sha1("\n".join([*sorted(entries), settings]).encode()).hexdigest()[:16]
