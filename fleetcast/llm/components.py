@@ -26,8 +26,8 @@ def connected_components(links: DataFrame, work_dir: str) -> DataFrame:
             return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())
         before, step = state, step + 1
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        edges = _hung(both, F.col("root") > F.col("node"))
-        edges = storage.save_and_read(_hung(edges, F.lit(True)), work_dir, f"links-{step}")
+        hung = storage.save_and_read(_hung(both, F.col("root") > F.col("node")), work_dir, f"hung-{step}")
+        edges = storage.save_and_read(_hung(hung, F.lit(True)).distinct(), work_dir, f"links-{step}")
 
 
 def _hung(pairs: DataFrame, moved) -> DataFrame:
@@ -35,4 +35,4 @@ def _hung(pairs: DataFrame, moved) -> DataFrame:
     least = pairs.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
     neighbours = pairs.where(moved).join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
     own = least.select("node", F.col("least").alias("root"))
-    return neighbours.unionByName(own).where("node != root").distinct()
+    return neighbours.unionByName(own).where("node != root")

@@ -8,10 +8,10 @@ probability Jaccard similarity of the two sets.  Texts that agree in all
 registers of a band are compared by their whole shingle sets, and those with a
 Jaccard similarity of at least 0.8 are linked.
 
-Within a band's bucket every text is first compared with one leader; those
-unlike it then meet four, sixteen and more leaders from among themselves, until
-each has been like a leader or has met all.  Big groups of copies so cost one
-comparison per text, not one per pair.
+Within a band's bucket every text is first compared with one leader.  Only texts
+outside the leader's class then meet the others of the bucket, and of those only
+the ones that their edits leave a chance to be alike.  Big groups of copies so
+cost a few comparisons per text, not one per pair.
 """
 
 from __future__ import annotations
@@ -97,23 +97,82 @@ def _features(settings: NearDuplicates):
     return features
 
 
-def _alike(least: float):
-    """A function for mapInArrow: whether two shingle sets have at least this Jaccard similarity."""
+def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A function for mapInArrow: how many shingles two texts have, and how many both have."""
+    for batch in batches:
+        rows = []
+        for a, b in zip(batch.column("a_shingles"), batch.column("b_shingles")):
+            x, y = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
+            merged = np.sort(np.concatenate([x, y]))
+            rows.append((len(merged), int(np.count_nonzero(merged[1:] == merged[:-1]))))
+        sizes, both = zip(*rows) if rows else ((), ())
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()), pa.array(both, pa.int64())], ["a", "b", "sizes", "both"])
+
+
+def _texts_by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A function for mapInArrow: in how many texts of some rows each shingle occurs."""
+    for batch in batches:
+        elements = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column("shingles")]
+        found, counts = np.unique(np.concatenate([*elements, np.zeros(0, np.uint32)]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts)], ["shingle", "n"])
+
+
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A function for mapInArrow: a row for each text and shingle."""
+    for batch in batches:
+        elements = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column("shingles")]
+        texts = np.repeat(np.arange(len(batch)), [len(x) for x in elements])
+        yield pa.RecordBatch.from_arrays([batch.column("b").take(pa.array(texts)), pa.array(np.concatenate([*elements, np.zeros(0, np.uint32)]).astype(np.int64))], ["b", "shingle"])
+
+
+def _compared(pairs: DataFrame, shingles: DataFrame, similarity: float, path: str) -> DataFrame:
+    """Each pair (a, b) once, with a < b, the number of common shingles (both), and whether the sets are alike."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    joined = pairs.join(shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_shingles")), "b").join(
+        shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_shingles")), "a"
+    )
+    counted = joined.mapInArrow(_common, "a long, b long, sizes long, both long")
+    alike = F.col("both") >= similarity * (F.col("sizes") - F.col("both"))
+    return storage.save_and_read(counted.select("a", "b", "both", alike.alias("alike")), path, "compared")
+
+
+def _own_and_shared(shingles: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each text b of `texts`: how many of its shingles no other text has (own), and how many some have (shared)."""
+    common = shingles.select("shingles").mapInArrow(_texts_by_shingle, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+    chosen = shingles.select(F.col("doc_id").alias("b"), "shingles").join(texts, "b", "left_semi")
+    found = chosen.mapInArrow(_each_shingle, "b long, shingle long").join(common, "shingle", "left")
+    return found.groupBy("b").agg(F.count_if(F.col("n").isNull()).alias("own"), F.count("n").alias("shared"))
+
+
+def _with_a_chance(met: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of a text outside its leader's class and another of the same bucket that can be alike.
+
+    Two texts have at most so much in common: of the leader's shingles the
+    smaller share that either has, and of other shingles the smaller number that
+    either has and any other text has, too.  Copies with many edits of their own
+    so drop out before they are compared.  A pair that shares several buckets is
+    judged in the first of them.
+    """
+    columns = ("both", "own", "shared", "buckets")
+    one = met.where("outside").select("bucket", "b", *columns)
+    other = met.select("bucket", F.col("b").alias("a"), *[F.col(c).alias(f"{c}_a") for c in columns])
+    most = F.least("both", "both_a") + F.least(F.col("shared") - F.col("both"), F.col("shared_a") - F.col("both_a"))
+    needed = (F.col("own") + F.col("shared") + F.col("own_a") + F.col("shared_a")) * (similarity / (1 + similarity))
+    first = F.array_min(F.array_intersect("buckets", "buckets_a")) == F.col("bucket")
+    return one.join(other, "bucket").where((F.col("a") != F.col("b")) & (most + 1e-6 >= needed) & first).select("a", "b")
+
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = []
-            for a, b in zip(batch.column("a_shingles"), batch.column("b_shingles")):
-                x, y = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
-                if min(len(x), len(y)) < least * max(len(x), len(y)):
-                    same.append(False)
-                    continue
-                both = np.sort(np.concatenate([x, y]))
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                same.append(shared >= least * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(same, pa.bool_())], ["a", "b", "alike"])
+def _ranked(buckets: DataFrame, work_dir: str) -> DataFrame:
+    """The texts that share a bucket, with their places in it.
 
-    return alike
+    Texts that share the most buckets come first: the original of a group of
+    edited copies is nearer to each of them than they are to each other.
+    """
+    shared = buckets.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
+    shared = storage.save_and_read(shared, work_dir, "shared")
+    weights = shared.groupBy("b").agg(F.sum("n").alias("weight"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "b"))
+    return storage.save_and_read(shared.join(weights, "b").select("bucket", "b", place.alias("place")), work_dir, "ranked")
 
 
 def near_duplicate_classes(documents: DataFrame, work_dir: str, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -130,36 +189,30 @@ def near_duplicate_classes(documents: DataFrame, work_dir: str, settings: NearDu
     originals = features.where("content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("original"))
     originals = storage.save_and_read(originals, work_dir, "originals")
     banded = features.select("doc_id", "bands").join(originals.select(F.col("original").alias("doc_id")), "doc_id", "left_semi")
-    waiting = storage.save_and_read(banded.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("b")).distinct(), work_dir, "buckets")
-    shingles, links, turn = features.select("doc_id", "shingles"), [], 0
-    while True:
-        in_bucket = Window.partitionBy("bucket").orderBy("b")
-        leaders = waiting.withColumn("place", F.row_number().over(in_bucket)).where(F.col("place") <= 4**turn).select("bucket", F.col("b").alias("a"))
-        led = storage.save_and_read(waiting.join(leaders, "bucket").where("a < b"), work_dir, f"led-{turn}")
-        if led.isEmpty():
-            break
-        pairs = led.select("a", "b").distinct()
-        if turn == 0:
-            members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            shingles = storage.save_and_read(shingles.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), work_dir, "shingles")
-        compared = (
-            pairs.join(shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_shingles")), "b")
-            .join(shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_shingles")), "a")
-            .mapInArrow(_alike(settings.similarity), "a long, b long, alike boolean")
-        )
-        compared = storage.save_and_read(compared, work_dir, f"compared-{turn}")
-        links.append(compared.where("alike").select("a", "b"))
-        # Leaders have met all of their bucket; so in effect has a text that is like one of them.
-        settled = led.join(links[-1], ["a", "b"]).select("bucket", "b").unionByName(led.select("bucket", F.col("a").alias("b")))
-        waiting = led.select("bucket", "b").distinct().join(settled.distinct(), ["bucket", "b"], "left_anti")
-        turn += 1
-    classes = originals.select("content", F.col("original").alias("class_id"))
-    if links:
-        linked = links[0]
-        for more in links[1:]:
-            linked = linked.unionByName(more)
-        roots = connected_components(linked, work_dir)
-        classes = originals.join(roots, F.col("original") == F.col("node"), "left").select("content", F.coalesce("root", "original").alias("class_id"))
+    waiting = _ranked(banded.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("b")), work_dir)
+    leaders = waiting.where("place = 1").select("bucket", F.col("b").alias("a"))
+    led = storage.save_and_read(waiting.where("place > 1").join(leaders, "bucket").where("a != b"), work_dir, "led")
+    # The members grow with the corpus, so they are never broadcast.
+    members = waiting.select(F.col("b").alias("doc_id")).distinct().hint("merge")
+    shingles = storage.save_and_read(features.select("doc_id", "shingles").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), work_dir, "shingles")
+    compared = _compared(led, shingles, settings.similarity, f"{work_dir}/first")
+    links = compared.where("alike").select("a", "b")
+    roots = connected_components(links, f"{work_dir}/classes")
+
+    # What each text has in common with its bucket's leader, and whether it is outside the leader's class.
+    sides = led.select("bucket", F.col("b").alias("text"), F.col("a").alias("leader"), F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    of_leader, of_text = (roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in ("leader", "text"))
+    met = sides.join(compared.select("a", "b", "both"), ["a", "b"]).join(of_text, "text", "left").join(of_leader, "leader", "left")
+    outside = ~F.coalesce(F.col("text_root") == F.col("leader_root"), F.lit(False))
+    met = storage.save_and_read(met.select("bucket", "text", "both", outside.alias("outside")), work_dir, "met")
+    met = met.join(met.where("outside").select("bucket").distinct(), "bucket", "left_semi")
+    counts = _own_and_shared(shingles, met.select(F.col("text").alias("b")).distinct())
+    buckets = met.groupBy(F.col("text").alias("b")).agg(F.collect_set("bucket").alias("buckets"))
+    met = storage.save_and_read(met.withColumnRenamed("text", "b").join(counts, "b").join(buckets, "b"), work_dir, "known")
+    more = _compared(_with_a_chance(met, settings.similarity), shingles, settings.similarity, f"{work_dir}/second").where("alike")
+    if not more.isEmpty():
+        roots = connected_components(links.unionByName(more.select("a", "b")), f"{work_dir}/all-classes")
+    classes = originals.join(roots, F.col("original") == F.col("node"), "left").select("content", F.coalesce("root", "original").alias("class_id"))
     members = features.select("doc_id", "content").join(classes, "content", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     members = storage.save_and_read(members, work_dir, "members")
     return members.join(members.groupBy("class_id").agg(F.count("*").alias("class_size")), "class_id").select("doc_id", "class_id", "class_size")
