@@ -234,7 +234,7 @@ def train(documents: DataFrame, labels: DataFrame, training: LineTraining = Line
 
 
 def judge(documents: DataFrame, model: LineModel | None, training: LineTraining = LineTraining()) -> DataFrame:
-    """Measures and verdict of each row; null texts are empty and fail.
+    """Measures of each row and whether it is kept; null texts are empty and fail.
 
     n_dup_lines counts lines with a word that equal an earlier one, n_repeat_words
     the words in runs of five that occur twice or more.  content_share is that of
@@ -262,7 +262,7 @@ def judge(documents: DataFrame, model: LineModel | None, training: LineTraining
     return rows.mapInArrow(judged, "doc_id long, " + ", ".join(f"{name} long" for name in counts) + ", base_failed boolean, kept boolean, content_share double")
 
 
-def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the labels table and judge the whole documents table."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return judge(documents, train(documents, spark.read.parquet(f"{tables_dir}/labels.parquet")))
