@@ -29,12 +29,14 @@ class Rule:
 
     Expressions may use literals, classes, groups, alternatives and the counts
     ?, *, +, {m} and {m,}.  Matches are the leftmost longest ones that do not
-    overlap; those that fail `check` are dropped.
+    overlap; those that fail `check` are dropped.  A match runs on over what
+    `rest` matches after it, if anything.
     """
 
     kind: str
     pattern: str
     check: Callable[[str], bool] = lambda match: True
+    rest: str = ""
 
 
 def _long_value(match: str) -> bool:
@@ -54,9 +56,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", lambda match: len(match) >= 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# A private key runs to its END line, however its lines are broken, quoted or escaped; no other line of five dashes may come before.
+# Where the END line is missing, header fields and base64 lines belong to the key, the last of which may be short.
+_LABEL = r"\x20([A-Z0-9]+\x20)*PRIVATE\x20KEY-----"
+_TO_END = rf"((-(-(-(-)?)?)?)?[\x00-\x2c\x2e-\xff])*-{{5,}}END{_LABEL}"
+_GAP = r"""(\\[nrt]|[\x09\x0a\x0d\x20\\"'>#,])+"""
+_CUT_OFF = rf"({_GAP}[A-Za-z0-9-]+:\x20[\x20-\x5b\x5d-\x7e]*)*({_GAP}[A-Za-z0-9+/=]{{24,}})+({_GAP}[A-Za-z0-9+/=]+)?"
+
 # Published formats of credentials.  Lengths are checked afterwards, which keeps the automaton small.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN\x20([A-Z]+\x20)*PRIVATE\x20KEY-----"),
+    Rule("private_key", rf"-----BEGIN{_LABEL}", rest=f"{_TO_END}|{_CUT_OFF}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+[.]eyJ[A-Za-z0-9_-]+[.][A-Za-z0-9_-]+", lambda match: len(match) >= 36),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", lambda match: len(match) >= 40),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]+", lambda match: len(match) >= 15),
@@ -230,7 +239,7 @@ class Scanner:
         patterns = [rule.pattern for rule in rules]
         self.combined = Automaton.compile(patterns, anywhere=True, stop=True)
         self.start, self.hits = self.combined.linked()
-        self.forward = [Automaton.compile([p]) for p in patterns]
+        self.forward = [Automaton.compile([f"({rule.pattern})({rule.rest})?" if rule.rest else rule.pattern]) for rule in rules]
         self.backward = [Automaton.compile([p], anywhere=True, backward=True) for p in patterns]
 
     def matches(self, data: bytes) -> bool:
