@@ -181,21 +181,25 @@ def train(labelled: DataFrame, training: LanguageTraining = LanguageTraining())
     """Fit a model to the columns doc_id, text and lang; None when no row has both a text and a language.
 
     Document frequencies cover all rows.  Texts enter the sample by a hash of
-    their text, so the fit is the same however the rows are stored.
+    their text, so the fit is the same however the rows are stored.  Copies of a
+    text count once there, so that they neither crowd out other texts nor fill
+    the sample.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    texts = labelled.groupBy("lang", F.xxhash64("text").alias("text")).agg(F.count("*").alias("copies"))
+    counted = texts.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("copies")).collect()
+    counts = {row.lang: row.texts for row in counted}
     if not counts:
         return None
     languages = tuple(sorted(counts))
     frequencies = labelled.select("text").mapInArrow(_document_frequencies(training.buckets), "bucket int, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts"))
-    total = sum(counts.values())
+    total = sum(row.copies for row in counted)
     found = frequencies.toPandas()
     inverse = np.full(training.buckets, np.log(1 + total))
     inverse[found.bucket.to_numpy()] = np.log((1 + total) / (1 + found.texts.to_numpy())) + 0.1
     place = (F.xxhash64("text").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))).alias("place")
     shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, training.texts_per_language / counts[lang]))])
-    sample = labelled.select("lang", "text", place).where(F.col("place") < shares[F.col("lang")])
+    sample = labelled.select("lang", "text", place).where(F.col("place") < shares[F.col("lang")]).dropDuplicates(["lang", "text"])
     rows = sample.mapInArrow(_features(training.buckets), "lang string, place double, buckets binary, shares binary").collect()
     rows.sort(key=lambda r: (r.place * 1e6 % 1, r.lang, r.buckets))
     held_back = int(len(rows) * training.calibration_share)

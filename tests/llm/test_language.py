@@ -19,6 +19,14 @@ def test_held_out_texts_are_told_apart_with_sober_scores(spark):
     assert (model.weights == 0).mean() > 0.5
 
 
+def test_many_copies_of_a_text_do_not_crowd_out_its_language(spark):
+    copies = documents(spark, [prose(50, 40, LETTERS["xa"])] * 3000, ["xa"] * 3000)
+    model = language.train(table(spark, range(20)).unionByName(copies), language.LanguageTraining(texts_per_language=20))
+    unseen = table(spark, range(100, 110))
+    found = {r.doc_id: r.lang_pred for r in language.predictions(unseen, model).collect()}
+    assert all(found[r.doc_id] == r.lang for r in unseen.collect())
+
+
 def test_odd_rows(spark):
     model = language.train(table(spark, range(10)).unionByName(documents(spark, [None, "", "abc"], ["xa", "xa", None])))
     texts = [None, "", "123 !?", prose(1, 3000, LETTERS["xb"]), "a"]
