@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast import storage
-from fleetcast.operators import approx, cleaning, features, profiles, trend
+from fleetcast.operators import approx, areas, cleaning, features, profiles, trend
 from fleetcast.plans.common import Tables, rounded
 
 FEATURE_YEAR = 2015
@@ -28,6 +28,11 @@ def break_hours(spark: SparkSession, tables_dir: str, year: int = FEATURE_YEAR)
     return features.break_hours(features.panel_from_matrix(Tables(spark, tables_dir).matrix(year)))
 
 
+def working_areas(spark: SparkSession, tables_dir: str, year: int = FEATURE_YEAR) -> DataFrame:
+    """Main pickup area of each taxi in each month of ``year``, and how much of its work starts there."""
+    return rounded(areas.working_areas(Tables(spark, tables_dir).clean_year(year)))
+
+
 def build_feature_matrix(
     spark: SparkSession, tables_dir: str, year: int = FEATURE_YEAR, out_dir: str | None = None
 ) -> DataFrame:

@@ -84,6 +84,22 @@ SELECT taxi_id, round(avg(count), 6) AS avg_count, round(avg(total_sum), 6) AS a
   count(*) FILTER (WHERE count > 0)::INTEGER AS active_months
 FROM panel GROUP BY taxi_id"""
 
+WORKING_AREAS_SQL = f"""{CLEANING_CTE}
+, t AS (
+  SELECT taxi_id, month(trip_start_timestamp)::INTEGER AS month, pickup_centroid_latitude AS lat, pickup_centroid_longitude AS lon
+  FROM clean WHERE yr = 2015
+), a AS (
+  SELECT taxi_id, month, lat, lon, count(*) AS n FROM t WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL
+), b AS (
+  SELECT *, sum(n) OVER w AS located, count(*) OVER w AS areas, row_number() OVER (w ORDER BY n DESC, lat, lon) AS place
+  FROM a WINDOW w AS (PARTITION BY taxi_id, month)
+), grid AS (
+  SELECT taxi_id, m::INTEGER AS month FROM (SELECT DISTINCT taxi_id FROM t), range(1, 13) g(m)
+)
+SELECT taxi_id, month, coalesce(located, 0)::BIGINT AS located_trips, coalesce(areas, 0)::BIGINT AS areas,
+  round(lat, 6) AS main_latitude, round(lon, 6) AS main_longitude, round(coalesce(n / located, 0), 6)::DOUBLE AS main_share
+FROM grid LEFT JOIN (SELECT * FROM b WHERE place = 1) USING (taxi_id, month)"""
+
 SHARE_BOX_STATS_SQL = f"""{CLEANING_CTE}{_panel_cte(2015)}
 , x AS (
   SELECT taxi_id, 'workday1' AS measure, avg(total_workday1) AS x FROM panel GROUP BY taxi_id

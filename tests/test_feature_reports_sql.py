@@ -13,6 +13,7 @@ CASES = [
     ("fleet_trend", sql.FLEET_TREND_SQL),
     ("entity_profile", sql.ENTITY_PROFILE_SQL),
     ("share_box_stats", sql.SHARE_BOX_STATS_SQL),
+    ("working_areas", sql.WORKING_AREAS_SQL),
     ("label_attrition", sql.LABEL_ATTRITION_SQL),
     ("year_over_year", sql.YEAR_OVER_YEAR_SQL),
     ("regression_metrics", sql.REGRESSION_METRICS_SQL),
