@@ -6,7 +6,9 @@ as Poisson processes whose rates are the weights, and a register keeps the
 element that came first.  Two signatures then agree in a register with the
 probability Jaccard similarity of the two sets.  Texts that agree in all
 registers of a band are compared by their whole shingle sets, and those with a
-Jaccard similarity of at least 0.8 are linked.
+Jaccard similarity of at least 0.8 are linked.  As the sets are compared without
+weights, texts that repeat shingles also get bands in which every shingle weighs 1;
+for all other texts the two are the same.
 
 Within a band's bucket every text is first compared with one leader.  Only texts
 outside the leader's class then meet the others of the bucket, and of those only
@@ -22,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast import storage
@@ -74,6 +76,15 @@ def signatures(texts: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_t
     return first.reshape(n_texts, registers).astype(np.uint32)
 
 
+def band_keys(signed: np.ndarray, settings: NearDuplicates) -> np.ndarray:
+    """A key for each text and band of registers."""
+    registers = signed.reshape(len(signed), settings.bands, settings.band_rows)
+    keys = np.zeros(registers.shape[:2], np.uint64)
+    for k in range(settings.band_rows):
+        keys = W.mixed(keys + registers[:, :, k] + np.uint64(1))
+    return W.mixed(keys + np.arange(settings.bands, dtype=np.uint64)).view(np.int64)
+
+
 def _features(settings: NearDuplicates):
     """A function for mapInArrow: content digest, band keys and shingle set of each text."""
 
@@ -82,15 +93,17 @@ def _features(settings: NearDuplicates):
             n = len(batch)
             found = W.words(*W.utf8(batch.column("text")))
             texts, elements, weights = weighted_shingles(found)
-            signed = signatures(texts, elements, weights, n, settings.bands * settings.band_rows)
-            keys = np.zeros((n, settings.bands), np.uint64)
-            for k in range(settings.band_rows):
-                keys = W.mixed(keys + signed.reshape(n, settings.bands, settings.band_rows)[:, :, k] + np.uint64(1))
-            keys = W.mixed(keys + np.arange(settings.bands, dtype=np.uint64)).view(np.int64)
-            some = np.diff(found.offsets) > 0
+            registers = settings.bands * settings.band_rows
+            keys = band_keys(signatures(texts, elements, weights, n, registers), settings)
+            some = np.flatnonzero(np.diff(found.offsets) > 0)
+            repeating = np.unique(texts[weights > 1])
+            chosen = np.isin(texts, repeating)
+            plain = signatures(np.searchsorted(repeating, texts[chosen]), elements[chosen], np.ones(chosen.sum()), len(repeating), registers)
+            owners = np.repeat(np.concatenate([some, repeating]), settings.bands)
+            buckets = np.concatenate([keys[some], band_keys(plain, settings)]).ravel()[np.argsort(owners, kind="stable")]
             at = np.searchsorted(texts, np.arange(n + 1))
             content = [hashlib.blake2b(found.hashes[a:b].tobytes(), digest_size=16).digest() if b > a else None for a, b in zip(found.offsets, found.offsets[1:])]
-            bands = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(some * settings.bands)]), pa.int32()), pa.array(keys[some].ravel()))
+            bands = pa.ListArray.from_arrays(pa.array(np.searchsorted(np.sort(owners), np.arange(n + 1)), pa.int32()), pa.array(buckets))
             shingles = [elements[a:b].tobytes() for a, b in zip(at, at[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(content, pa.binary()), bands, pa.array(shingles, pa.binary())], ["doc_id", "content", "bands", "shingles"])
 
@@ -162,17 +175,20 @@ def _with_a_chance(met: DataFrame, similarity: float) -> DataFrame:
     return one.join(other, "bucket").where((F.col("a") != F.col("b")) & (most + 1e-6 >= needed) & first).select("a", "b")
 
 
-def _ranked(buckets: DataFrame, work_dir: str) -> DataFrame:
-    """The texts that share a bucket, with their places in it.
+def _led(buckets: DataFrame, work_dir: str) -> DataFrame:
+    """The texts b that share a bucket, each with the bucket's leader a.
 
-    Texts that share the most buckets come first: the original of a group of
-    edited copies is nearer to each of them than they are to each other.
+    The text that shares the most buckets leads: the original of a group of edited
+    copies is nearer to each of them than they are to each other.  Sizes and
+    leaders come from aggregates that start before the shuffle, so a bucket with
+    very many texts is never sorted in one task.
     """
-    shared = buckets.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
-    shared = storage.save_and_read(shared, work_dir, "shared")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = storage.save_and_read(buckets.join(sizes, "bucket"), work_dir, "shared")
     weights = shared.groupBy("b").agg(F.sum("n").alias("weight"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "b"))
-    return storage.save_and_read(shared.join(weights, "b").select("bucket", "b", place.alias("place")), work_dir, "ranked")
+    first = F.min(F.struct((-F.col("weight")).alias("rank"), F.col("b").alias("a")))
+    leaders = storage.save_and_read(shared.join(weights, "b").groupBy("bucket").agg(first.alias("first")).select("bucket", "first.a"), work_dir, "leaders")
+    return storage.save_and_read(shared.select("bucket", "b").join(leaders, "bucket"), work_dir, "ranked")
 
 
 def near_duplicate_classes(documents: DataFrame, work_dir: str, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -189,9 +205,8 @@ def near_duplicate_classes(documents: DataFrame, work_dir: str, settings: NearDu
     originals = features.where("content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("original"))
     originals = storage.save_and_read(originals, work_dir, "originals")
     banded = features.select("doc_id", "bands").join(originals.select(F.col("original").alias("doc_id")), "doc_id", "left_semi")
-    waiting = _ranked(banded.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("b")), work_dir)
-    leaders = waiting.where("place = 1").select("bucket", F.col("b").alias("a"))
-    led = storage.save_and_read(waiting.where("place > 1").join(leaders, "bucket").where("a != b"), work_dir, "led")
+    waiting = _led(banded.select(F.explode(F.array_distinct("bands")).alias("bucket"), F.col("doc_id").alias("b")), work_dir)
+    led = waiting.where("a != b")
     # The members grow with the corpus, so they are never broadcast.
     members = waiting.select(F.col("b").alias("doc_id")).distinct().hint("merge")
     shingles = storage.save_and_read(features.select("doc_id", "shingles").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), work_dir, "shingles")

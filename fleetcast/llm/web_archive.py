@@ -27,6 +27,9 @@ from fleetcast.llm import words as W
 from fleetcast.llm.shared_files import new_file, open_file
 
 LEAST_SHARED = 1000
+# Most captures that a task merges, and most bytes of records that it reads back.
+MERGED_CAPTURES = 1 << 17
+READ_BYTES = 1 << 27
 ARCHIVE_BYTES = 1 << 23
 FIRST_CAPTURE = dt.datetime(2020, 1, 1)
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -131,6 +134,11 @@ def merged(runs: list[list[tuple]]) -> Iterator[tuple]:
             node //= 2
 
 
+def _tasks(df: DataFrame, amount: int, most: int) -> int:
+    """Tasks for an amount of work, of which one task may have `most`; a smaller amount still keeps all cores busy."""
+    return 1 + max(amount // most, min(df.sparkSession.sparkContext.defaultParallelism, 128 * amount // most))
+
+
 def merge_runs(runs: DataFrame) -> DataFrame:
     """One index of all captures: by url_key, captured and page_id, in the order of `part` and `position`.
 
@@ -157,7 +165,8 @@ def merge_runs(runs: DataFrame) -> DataFrame:
                 rows = []
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    ranges = runs.repartitionByRange("url_key", "captured", "page_id").sortWithinPartitions("run", "place")
+    parts = _tasks(runs, runs.count(), MERGED_CAPTURES)
+    ranges = runs.repartitionByRange(parts, "url_key", "captured", "page_id").sortWithinPartitions("run", "place")
     return ranges.mapInArrow(merge, "url_key string, captured long, page_id long, path string, offset long, size long, part long, position long")
 
 
@@ -190,7 +199,9 @@ def read_archives(index: DataFrame) -> DataFrame:
                 rows.append(_parsed(file.read_at(row["size"], row["offset"])))
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    places = index.select("path", "offset", "size").repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    # The index rows say little of the work behind them, so tasks are dealt by the size of the records.
+    parts = _tasks(index, index.agg(F.sum("size")).first()[0] or 0, READ_BYTES)
+    places = index.select("path", "offset", "size").repartitionByRange(parts, "path", "offset").sortWithinPartitions("path", "offset")
     return places.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

@@ -23,7 +23,9 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_powers: dict[str, np.ndarray] = {}
+_PRIME = _U64(2**31 - 1)
+_BASES = (1_380_294_721, 742_938_285)
+_powers: dict[int, np.ndarray] = {}
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -73,23 +75,34 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _power_table(kind: str, base: int, size: int) -> np.ndarray:
-    table = _powers.get(kind)
+def _powers_of(base: int, size: int) -> np.ndarray:
+    """base**0, base**1, ... modulo the prime."""
+    table = _powers.get(base)
     if table is None or len(table) < size:
-        table = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
-        table[0] = 1
-        table = np.cumprod(table, dtype=np.uint64)
+        table, factor = np.ones(1, np.uint64), base
+        while len(table) < max(size, SLICE_BYTES + 1):
+            table, factor = np.concatenate([table, table * _U64(factor) % _PRIME]), factor * factor % int(_PRIME)
         if size <= 4 * SLICE_BYTES:
-            _powers[kind] = table
+            _powers[base] = table
     return table[:size]
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; equal bytes give equal hashes wherever they stand."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + _U64(1)) * _power_table("up", _BASE, len(data) + 1)[:-1], out=sums[1:])
-    inverse = _power_table("down", pow(_BASE, -1, 1 << 64), len(data) + 1)
-    return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    """A 64-bit hash of each span of bytes; equal bytes give equal hashes wherever they stand.
+
+    Two polynomials over a prime field; modulo a power of two, regular texts such
+    as the Thue-Morse sequence and its complement would collide.
+    """
+    found, values = (ends - starts).astype(np.uint64), data.astype(np.uint64) + _U64(1)
+    for base in _BASES:
+        terms = values * _powers_of(base, len(data) + 1)[:-1]
+        # 2**31 is 1 modulo the prime, so the high bits may be added to the low ones; sums then stay below 2**64.
+        terms = (terms & _PRIME) + (terms >> _U64(31))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(terms, out=sums[1:])
+        value = (sums[ends] - sums[starts]) % _PRIME * _powers_of(pow(base, -1, int(_PRIME)), len(data) + 1)[starts] % _PRIME
+        found = mixed(found * _U64(_BASE) + value)
+    return found
 
 
 @dataclass

@@ -66,3 +66,13 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     rows = connected_components(links, storage.scratch_dir(spark, "test")).collect()
     assert sorted((r.node, r.root) for r in rows) == [(i, 0) for i in range(41)] + [(100, 100), (101, 100)]
+
+
+def test_texts_that_differ_in_how_often_a_line_repeats_are_linked(spark):
+    texts = []
+    for seed in range(40):
+        line, rest = prose(900 + seed, 10), prose(seed, 60)
+        texts += [f"{rest}\n" + f"{line}\n" * 1000, f"{rest}\n" + f"{line}\n" * 2]
+    assert all(jaccard(a, b) >= 0.8 for a, b in zip(texts[::2], texts[1::2]))
+    found, _ = classes(spark, documents(spark, texts))
+    assert found == {i: (i - i % 2, 2) for i in range(80)}
