@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from fleetcast.llm import words as W
 
 UNDETERMINED = "und"
+# A score from which a prediction replaces a stored language.
+SURE = 0.9
 
 
 @dataclass(frozen=True)
@@ -240,11 +242,15 @@ def predictions(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
 
 
 def labelled(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The rows whose language can be told, with all their columns; a null lang becomes the predicted one."""
+    """The rows whose language can be told, with all their columns.
+
+    lang becomes the predicted language where it is null or the model is sure.
+    """
 
     def output(batch: pa.RecordBatch, languages: list[str], scores: np.ndarray) -> pa.RecordBatch:
         at = batch.schema.get_field_index("lang")
-        lang = pc.coalesce(batch.column(at), pa.array(languages, batch.schema.field(at).type))
+        predicted = pa.array(languages, batch.schema.field(at).type)
+        lang = pc.coalesce(pc.if_else(pa.array(scores >= SURE), predicted, batch.column(at)), predicted)
         told = pa.array([found != UNDETERMINED for found in languages], pa.bool_())
         return batch.set_column(at, batch.schema.field(at), lang).filter(told)
 
