@@ -101,7 +101,8 @@ def duration_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_iqr_flags(spark: SparkSession, tables_dir: str, k: float = 1.5) -> DataFrame:
     """Every trip flagged against log-IQR fences of its year and duration bucket."""
     trips = cleaning.with_duration_bucket(cleaning.with_year(Tables(spark, tables_dir).trip_log))
-    fences = cleaning.fit_log_iqr_fences(trips, by=["year"], k=k)
+    # Saved, the few fences have a known size: Spark broadcasts them, and the trips stay where they are.
+    fences = storage.save_and_read(cleaning.fit_log_iqr_fences(trips, by=["year"], k=k), storage.scratch_dir(spark, "fences"), "fences")
     return cleaning.flag_log_iqr(trips, fences, by=["year"]).select(*TRIP_COLUMNS, "bucket_start_s", "IQR_outlier")
 
 

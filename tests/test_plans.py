@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.fares import load_rules
 from fleetcast.operators import cleaning, features
+from fleetcast.plans import trip_reports
 from fleetcast.schema import TRIP_COLUMNS
 from fleetcast.sources.trip_store import load_range, with_partition_columns
 
@@ -48,3 +49,14 @@ def test_fence_join_is_broadcast_at_runtime(spark, sf001):
     out.collect()
     text = plan_text(out)
     assert "BroadcastHashJoin" in text
+
+
+def test_trips_are_not_shuffled_to_meet_their_fences(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Below the size of the trips, as a year of a real fleet is.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 100_000)
+    try:
+        text = plan_text(trip_reports.log_iqr_flags(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text and "hashpartitioning" not in text
