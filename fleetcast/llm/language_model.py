@@ -174,7 +174,7 @@ def vocabulary(counts: DataFrame, settings: EntropyModel) -> Vocabulary:
 
 def weight_bits(known: Vocabulary, settings: EntropyModel) -> int:
     """The number of weights, as a power of two."""
-    return int(max(settings.least_weights, settings.weights_per_root * known.tokens**0.5) - 1).bit_length()
+    return round(np.log2(max(settings.least_weights, settings.weights_per_root * known.tokens**0.5)))
 
 
 def _contexts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -221,25 +221,27 @@ def train_weights(texts: DataFrame, known: Vocabulary, settings: EntropyModel, w
             for k in range(0, len(hashes), settings.batch):
                 _learn(weights, squares, classes, contexts[:, k : k + settings.batch], words[k : k + settings.batch], settings.rate)
         for k in range(0, len(weights), part):
-            at = np.flatnonzero(squares[k : k + part]).astype(np.int32)
-            learnt = np.minimum(squares[k : k + part][at], 60000)
-            columns = [at.tobytes(), weights[k : k + part][at].astype(np.float16).tobytes(), learnt.astype(np.float16).tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array([k // part], pa.int32()), *(pa.array([x], pa.binary()) for x in columns)], ["part", "places", "weights", "learnt"])
+            used = squares[k : k + part] > 0
+            # What was learnt of a weight only serves to average it: a byte holds its logarithm, to within 4 %.
+            learnt = np.clip(np.rint(10 * np.log2(1 + 64 * squares[k : k + part][used])), 1, 255)
+            columns = [np.packbits(used).tobytes(), weights[k : k + part][used].astype(np.float16).tobytes(), learnt.astype(np.uint8).tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([k // part], pa.int32()), *(pa.array([x], pa.binary()) for x in columns)], ["part", "used", "weights", "learnt"])
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 total = sums.setdefault(row["part"], np.zeros((2, part), np.float32))
-                at, weights, learnt = (np.frombuffer(row[name], kind) for name, kind in (("places", np.int32), ("weights", np.float16), ("learnt", np.float16)))
-                total[0, at] += weights.astype(np.float32) * learnt
+                at = np.flatnonzero(np.unpackbits(np.frombuffer(row["used"], np.uint8), count=part))
+                learnt = np.exp2(np.frombuffer(row["learnt"], np.uint8) / np.float32(10)) - 1
+                total[0, at] += np.frombuffer(row["weights"], np.float16) * learnt
                 total[1, at] += learnt
         for number, (weights, learnt) in sums.items():
             with new_file(f"{work_dir}/weights", str(number)) as (out, path):
                 out.write((weights / np.maximum(learnt, np.float32(1e-9))).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([path])], ["part", "path"])
 
-    parts = texts.select("text").mapInArrow(fit, "part int, places binary, weights binary, learnt binary")
+    parts = texts.select("text").mapInArrow(fit, "part int, used binary, weights binary, learnt binary")
     files = parts.repartition("part").mapInArrow(average, "part int, path string").collect()
     return [file.path for file in sorted(files, key=lambda file: file.part)]
 
