@@ -2,9 +2,9 @@
 
 The rules' regular expressions are compiled into a single deterministic
 automaton by subset construction and minimisation.  It reads each text's bytes
-once and tells whether any rule matches.  Only texts with a match are read
-again, to find the spans: an automaton of each rule's reversed expression marks
-where matches start, and one of the rule itself finds where the longest ends.
+once and tells which rules match.  Only for these is the text read again, to find
+the spans: an automaton of the rule's reversed expression marks where matches
+start, and one of the rule itself finds where the longest ends.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -165,31 +166,35 @@ def _parse(pattern: str) -> tuple:
 
 @dataclass(frozen=True)
 class Automaton:
-    """A minimal deterministic automaton: `classes` maps bytes to columns of `moves`; state 0 is the start."""
+    """A minimal deterministic automaton: `classes` maps bytes to columns of `moves`; state 0 is the start.
+
+    `final` has a bit for each pattern that ends in a state.
+    """
 
     classes: bytes
     moves: list[list[int]]
-    final: list[bool]
+    final: list[int]
 
     @staticmethod
-    def compile(patterns: list[str], anywhere: bool = False, backward: bool = False, stop: bool = False) -> Automaton:
-        """Accept what any pattern matches; `anywhere`: after any prefix; `stop`: stay accepted from then on."""
+    def compile(patterns: list[str], anywhere: bool = False, backward: bool = False) -> Automaton:
+        """Accept what any pattern matches; `anywhere`: after any prefix."""
         nfa = _Nfa()
         start = nfa.state()
-        ends = set()
-        for pattern in patterns:
+        ends: dict[int, int] = {}
+        for number, pattern in enumerate(patterns):
             first = nfa.state()
             nfa.empty[start].append(first)
-            ends.add(nfa.add(_parse(pattern), first, backward))
+            ends[nfa.add(_parse(pattern), first, backward)] = 1 << number
 
-        def closed(states: set[int]) -> frozenset[int]:
-            todo, found = list(states), set(states)
+        def closed(state: int) -> int:
+            """A bit for each state reached from this one by empty moves."""
+            todo, found = [state], 1 << state
             while todo:
                 for other in nfa.empty[todo.pop()]:
-                    if other not in found:
-                        found.add(other)
+                    if not found >> other & 1:
+                        found |= 1 << other
                         todo.append(other)
-            return frozenset(found)
+            return found
 
         signatures = {}
         classes = bytearray(256)
@@ -197,38 +202,41 @@ class Automaton:
         for byte in range(256):
             classes[byte] = signatures.setdefault(tuple(byte in chars for chars in sets), len(signatures))
         sample = [classes.index(k) for k in range(len(signatures))]
-        begin = closed({start})
-        numbers, queue, moves = {begin: 0}, [begin], []
+        begin = closed(start)
+        after = [[reduce(or_, (closed(end) for chars, end in moves if byte in chars), 0) for byte in sample] for moves in nfa.moves]
+        numbers, queue, moves, final = {begin: 0}, [begin], [], []
         for states in queue:
+            inside = [s for s in range(states.bit_length()) if states >> s & 1]
+            final.append(sum(ends.get(s, 0) for s in inside))
             row = []
-            for byte in sample:
-                reached = {end for s in states for chars, end in nfa.moves[s] if byte in chars} | ({start} if anywhere else set())
-                target = states if stop and states & ends else closed(reached)
+            for targets in zip([begin if anywhere else 0] * len(sample), *(after[s] for s in inside if nfa.moves[s])):
+                target = reduce(or_, targets)
                 if target not in numbers:
                     numbers[target] = len(queue)
                     queue.append(target)
                 row.append(numbers[target])
             moves.append(row)
-        return Automaton(bytes(classes), moves, [bool(states & ends) for states in queue])._minimal()
+        return Automaton(bytes(classes), moves, final)._minimal()
 
     def _minimal(self) -> Automaton:
         """Merge states that no input tells apart, by refining a partition."""
-        part = [int(f) for f in self.final]
+        part = self.final
         while True:
             seen: dict[tuple, int] = {}
-            finer = [seen.setdefault((part[s], *(part[t] for t in row)), len(seen)) for s, row in enumerate(self.moves)]
+            finer = [seen.setdefault((part[s], *map(part.__getitem__, row)), len(seen)) for s, row in enumerate(self.moves)]
             if len(seen) == len(set(part)):
                 break
             part = finer
         first = {p: s for s, p in reversed(list(enumerate(finer)))}
         return Automaton(self.classes, [[finer[t] for t in self.moves[first[p]]] for p in range(len(first))], [self.final[first[p]] for p in range(len(first))])
 
-    def linked(self) -> tuple[list, list]:
-        """The start state and the accepting states, each a list of the states that follow it, by class."""
+    def linked(self) -> list:
+        """The start state; each state is a list of the states that follow it, by class, and at its end the patterns that end there."""
         rows: list[list] = [[] for _ in self.moves]
-        for row, targets in zip(rows, self.moves):
+        for row, targets, final in zip(rows, self.moves, self.final):
             row.extend(rows[t] for t in targets)
-        return rows[0], [row for row, final in zip(rows, self.final) if final]
+            row.append(final)
+        return rows[0]
 
 
 class Scanner:
@@ -237,17 +245,19 @@ class Scanner:
     def __init__(self, rules: tuple[Rule, ...]):
         self.rules = rules
         patterns = [rule.pattern for rule in rules]
-        self.combined = Automaton.compile(patterns, anywhere=True, stop=True)
-        self.start, self.hits = self.combined.linked()
+        self.combined = Automaton.compile(patterns, anywhere=True)
+        self.start = self.combined.linked()
         self.forward = [Automaton.compile([f"({rule.pattern})({rule.rest})?" if rule.rest else rule.pattern]) for rule in rules]
         self.backward = [Automaton.compile([p], anywhere=True, backward=True) for p in patterns]
 
-    def matches(self, data: bytes) -> bool:
-        """Whether any rule matches anywhere, in one pass over the bytes."""
-        state = self.start
+    def matching(self, data: bytes) -> list[int]:
+        """The numbers of all rules that match anywhere, from one pass over the bytes."""
+        state, found = self.start, 0
         for column in data.translate(self.combined.classes):
             state = state[column]
-        return any(state is hit for hit in self.hits)
+            if state[-1]:
+                found |= state[-1]
+        return [k for k in range(len(self.rules)) if found >> k & 1]
 
     def _spans(self, data: bytes, rule: int) -> Iterator[tuple[int, int]]:
         back, ahead = self.backward[rule], self.forward[rule]
@@ -270,10 +280,9 @@ class Scanner:
 
     def spans(self, text: str | None) -> list[tuple[int, int, int]]:
         """Start, rule number and end of each match in characters, sorted; null has none."""
-        data = (text or "").encode()
-        if not self.matches(data):
-            return []
-        found = [(a, k, b) for k, rule in enumerate(self.rules) for a, b in self._spans(data, k) if rule.check(data[a:b].decode())]
+        text = text or ""
+        data = text.encode()
+        found = [(a, k, b) for k in self.matching(data) for a, b in self._spans(data, k) if self.rules[k].check(data[a:b].decode())]
         if len(data) == len(text):
             return sorted(found)
         place = {byte: None for span in found for byte in (span[0], span[2])}
