@@ -1,4 +1,4 @@
-"""Shifts and fitted tariffs, on made-up trips and against reference solutions."""
+"""Shifts, fitted tariffs and drift of exports, on made-up trips and against reference solutions."""
 
 import datetime as dt
 
@@ -7,8 +7,9 @@ import pytest
 
 from fleetcast.functions.fares import with_fare_model
 from fleetcast.operators import shifts, tariffs
+from fleetcast.operators.drift import drift
 from fleetcast.plans import fleet_reports, trip_reports
-from fleetcast.plans.fleet_reports_sql import TAXI_SHIFTS_SQL
+from fleetcast.plans.fleet_reports_sql import EXPORT_DRIFT_SQL, TAXI_SHIFTS_SQL
 from tests.compare import assert_same_rows
 from tests.trips import trip, trips_df
 
@@ -64,3 +65,22 @@ def test_fitted_tariffs_match_least_squares(spark, sf001):
         assert (row.base, row.per_mile, row.per_36_seconds) == pytest.approx(tuple(prices), abs=1e-5)
         assert row.rmse == pytest.approx(np.sqrt(np.mean((trips.fare - x @ prices) ** 2)), abs=1e-5)
         assert row.rmse <= row.tariff_rmse
+
+
+def test_drift_is_the_greatest_difference_of_shares(spark):
+    last_year, now = dt.datetime(2015, 2, 28), dt.datetime(2016, 2, 29)
+    earlier = [trip(start=last_year, fare=f, tips=None) for f in (1.0, 2.0, 2.0)]
+    new = [trip(start=now, fare=f, tips=0.0, tolls=t) for f, t in ((1.0, 1.0), (1.0, 1.0), (2.0, None))] + [trip(start=dt.datetime(2016, 5, 1))]
+    rows = {(r.month.month, r.measure): r for r in drift(trips_df(spark, new), trips_df(spark, earlier)).collect()}
+    assert len(rows) == 14
+    assert rows[2, "fare"].distance == pytest.approx(1 / 3)
+    assert rows[2, "trip_total"].distance == 0
+    assert (rows[2, "tips"].earlier_null_share, rows[2, "tips"].distance) == (1.0, None)
+    assert (rows[2, "tolls"].new_null_share, rows[2, "tolls"].distance) == (pytest.approx(1 / 3), 1.0)
+    assert (rows[5, "fare"].new_trips, rows[5, "fare"].earlier_trips, rows[5, "fare"].earlier_null_share, rows[5, "fare"].distance) == (1, 0, None, None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drift_matches_reference_sql(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
+    assert_same_rows(fleet_reports.export_drift(spark, tables_dir), tables_dir, EXPORT_DRIFT_SQL)
