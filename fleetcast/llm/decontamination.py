@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ class Retrieval:
 
     `buckets`: hash buckets of words.  `vocabulary`: how many of them, the most
     frequent ones, have a place in the latent space; rarer words keep too little
-    company to learn from.  `dimensions`: of that space, which is fitted on documents drawn by a hash until they hold about `sample_words` words,
+    company to learn from.  `dimensions`: of that space, which is fitted on all documents,
     cut into passages of `passage_words`.  `cosine`: least cosine there that makes a
     candidate.  `group`: benchmark passages compared at once.  `step`: words between
     the starts of windows.  `coverage`: share of a passage's vector that makes a
@@ -48,7 +49,6 @@ class Retrieval:
     buckets: int = 1 << 16
     vocabulary: int = 1 << 14
     dimensions: int = 64
-    sample_words: int = 2_000_000
     passage_words: int = 64
     cosine: float = 0.8
     group: int = 256
@@ -114,22 +114,46 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> np.uint64(65 - buckets.bit_length())).astype(np.int64)
 
 
-def document_frequencies(documents: DataFrame, buckets: int) -> np.ndarray:
-    """In how many rows of `documents` each word bucket occurs; the numbers of rows and of words at the end."""
+def bucketed(documents: DataFrame, buckets: int) -> DataFrame:
+    """The word buckets of every text of `documents` in order, as bytes of the smallest whole-number type that holds them."""
+    kind = np.min_scalar_type(buckets - 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(buckets + 2, np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches, "text"):
             found = folded_words(*W.utf8(batch.column("text")))
-            pairs = np.sort(found.texts * buckets + _bucket(found.hashes, buckets))
+            data = _bucket(found.hashes, buckets).astype(kind)
+            ends = pa.py_buffer((found.offsets * kind.itemsize).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(batch), [None, ends, pa.py_buffer(data)])], ["words"])
+
+    return documents.select("text").mapInArrow(encode, "words binary")
+
+
+def _word_lists(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets and offsets of texts from `bucketed`, about half a million words at a time."""
+    kind = np.min_scalar_type(buckets - 1)
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("words")).to_numpy(zero_copy_only=False) // kind.itemsize
+        cuts = np.append(np.flatnonzero(np.diff(np.cumsum(sizes) >> 19, prepend=-1)), len(sizes))
+        for first, stop in zip(cuts[:-1], cuts[1:]):
+            data = b"".join(batch.column("words").slice(first, stop - first).to_pylist())
+            yield np.frombuffer(data, kind).astype(np.int64), np.append(0, np.cumsum(sizes[first:stop]))
+
+
+def document_frequencies(texts: DataFrame, buckets: int) -> np.ndarray:
+    """In how many rows of `texts` (from `bucketed`) each word bucket occurs; the number of rows at the end."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(buckets + 1, np.int64)
+        for words, offsets in _word_lists(batches, buckets):
+            pairs = np.sort(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) * buckets + words)
             if len(pairs):
-                totals[:-2] += np.bincount(pairs[np.append(True, pairs[1:] != pairs[:-1])] % buckets, minlength=buckets)
-            totals[-2:] += len(batch), len(found.hashes)
+                totals[:-1] += np.bincount(pairs[np.append(True, pairs[1:] != pairs[:-1])] % buckets, minlength=buckets)
+            totals[-1] += len(offsets) - 1
         some = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(totals[some])], ["bucket", "texts"])
 
-    sums = documents.select("text").mapInArrow(count, "bucket int, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts")).toPandas()
-    totals = np.zeros(buckets + 2, np.int64)
+    sums = texts.mapInArrow(count, "bucket int, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts")).toPandas()
+    totals = np.zeros(buckets + 1, np.int64)
     totals[sums.bucket.to_numpy(int)] = sums.texts.to_numpy(int)
     return totals
 
@@ -140,92 +164,110 @@ def inverse_frequencies(totals: np.ndarray) -> np.ndarray:
     The square lets the few rare words that a passage shares with its copies
     outweigh the many common ones that it shares with any text.
     """
-    return np.log((1 + totals[-2]) / (1 + totals[:-2])) ** 2 + 1e-3
+    return np.log((1 + totals[-1]) / (1 + totals[:-1])) ** 2 + 1e-3
 
 
-def corpus_passages(documents: DataFrame, share: float, row: np.ndarray, weights: np.ndarray, settings: Retrieval) -> DataFrame:
-    """TF-IDF vectors of length one (row numbers of words, weights) of all passages of a share of `documents`, drawn by a hash of doc_id and text."""
+def _run_sums(table: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the rows of `table` that each run of `rows` names; runs have at most `size` rows, and row 0 of `table` is zero."""
+    sums = np.zeros((len(starts), table.shape[1]), np.float32)
+    # A few thousand rows at a time stay in the processor's cache.
+    for first in range(0, len(starts), some := max(1, 4096 // size)):
+        at = starts[first : first + some, None] + np.arange(size)
+        named = np.where(at < ends[first : first + some, None], rows[np.minimum(at, len(rows) - 1)], 0)
+        np.add.reduce(table[named], axis=1, out=sums[first : first + some])
+    return sums
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.slices(batches, "text"):
-            found = folded_words(*W.utf8(batch.column("text")))
-            if not len(found.hashes):
-                continue
-            place = np.arange(len(found.hashes)) - found.offsets[found.texts]
-            heads = place % settings.passage_words == 0
-            keys, counts = np.unique((np.cumsum(heads) - 1) * settings.buckets + _bucket(found.hashes, settings.buckets), return_counts=True)
-            owners, at = keys // settings.buckets, keys % settings.buckets
-            placed = row[at] > 0
-            if not placed.any():
-                continue
-            owners, at, values = np.unique(owners[placed], return_inverse=True)[1], row[at[placed]], (counts * weights[at])[placed]
-            values /= np.sqrt(np.bincount(owners, values**2))[owners]
-            offsets = pa.array(np.searchsorted(owners, np.arange(owners[-1] + 2)), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (at, values.astype(np.float32))]
-            yield pa.RecordBatch.from_arrays(lists, ["words", "weights"])
 
-    drawn = F.abs(F.xxhash64("doc_id", "text").cast("double")) <= share * 2.0**63
-    return documents.where(drawn).select("text").mapInArrow(vectors, "words array<int>, weights array<float>")
+def _passage_lengths(rows: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The length of each passage's TF-IDF vector; passages start at `starts`, and `weights` are those of the words in `rows`."""
+    owners = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows)))
+    keys = np.sort(owners * len(weights) + rows)
+    heads = np.flatnonzero(np.diff(keys, prepend=-1))
+    values = np.diff(heads, append=len(keys)) * weights[keys[heads] % len(weights)]
+    return np.sqrt(np.bincount(keys[heads] // len(weights), values**2, len(starts)))
 
 
-def _gram_product(passages: DataFrame, factor: np.ndarray, block: int = 4096) -> np.ndarray:
-    """The transpose of the matrix of `passages`, times that matrix, times `factor`.
+def _gram_product(texts: DataFrame, row: np.ndarray, weights: np.ndarray, factor: np.ndarray, settings: Retrieval, block: int = 64) -> np.ndarray:
+    """The transpose of the matrix of all passages of `texts`, times that matrix, times `factor`.
 
-    Executors add up the parts of all tasks, block by block, so the result's size
-    alone decides what the driver receives.
+    A passage's row is its TF-IDF vector of length one.  `row` gives the place of
+    each bucket in the matrix, `weights` belong to places; both are 0 for words without
+    one.  Executors add up the parts of all tasks, block by block, so the result's
+    size alone decides what the driver receives.
     """
     width = factor.shape[1]
+    schema = "block int, part binary"
+    weighted = (factor * weights[:, None]).astype(np.float32)
+
+    def blocks(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+        parts = [total.astype(np.float32).tobytes() for total in totals.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(parts, pa.binary())], ["block", "part"])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(factor.shape, np.float64)
+        for words, offsets in _word_lists(batches, settings.buckets):
+            if not len(words):
+                continue
+            rows = row[words]
+            texts_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+            heads = (np.arange(len(rows)) - offsets[texts_of]) % settings.passage_words == 0
+            starts = np.flatnonzero(heads)
+            lengths = np.maximum(_passage_lengths(rows, starts, weights), 1e-9)
+            # Row 0 is for the padding of runs.
+            inner = np.zeros((len(starts) + 1, width), np.float32)
+            inner[1:] = _run_sums(weighted, rows, starts, np.append(starts[1:], len(rows)), settings.passage_words) / lengths[:, None] ** 2
+            order = np.argsort(rows.astype(np.min_scalar_type(len(factor))), kind="stable")
+            order = order[np.searchsorted(rows[order], 1) :]
+            at, owners = rows[order], np.cumsum(heads)[order]
+            firsts = np.flatnonzero(np.diff(at, prepend=0))
+            if not len(firsts):
+                continue
+            # Each word's passages are added up in pieces of 16, and then its pieces.
+            ends = np.append(firsts[1:], len(at))
+            pieces = -(-(ends - firsts) // 16)
+            before = np.cumsum(pieces) - pieces
+            begins = np.repeat(firsts - 16 * before, pieces) + 16 * np.arange(pieces.sum())
+            total[at[firsts]] += np.add.reduceat(_run_sums(inner, owners, begins, np.minimum(begins + 16, np.repeat(ends, pieces)), 16), before)
+        total *= weights[:, None]
+        yield blocks({k: total[k : k + block] for k in range(0, len(total), block)})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for first in range(0, len(batch), 1024):
-                rows = batch.slice(first, 1024)
-                owners = np.repeat(np.arange(len(rows)), rows.column("words").value_lengths().to_numpy(zero_copy_only=False))
-                at, values = (rows.column(name).flatten().to_numpy(zero_copy_only=False) for name in ("words", "weights"))
-                inner = np.add.reduceat(values[:, None] * factor[at], np.flatnonzero(np.diff(owners, prepend=-1)))
-                for k in range(width):
-                    total[:, k] += np.bincount(at, values * inner[owners, k], len(total))
-        parts = [total[k : k + block].astype(np.float32).tobytes() for k in range(0, len(total), block)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["block", "part"])
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part, np.float32).astype(np.float64) for part in parts.column("part").to_pylist())
-        return pa.table({"block": parts.column("block")[:1], "part": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+            for k, part in zip(batch.column("block").to_pylist(), batch.column("part").to_pylist()):
+                totals[k] = totals.get(k, 0.0) + np.frombuffer(part, np.float32).astype(np.float64)
+        yield blocks(totals)
 
-    schema = "block int, part binary"
-    sums = passages.mapInArrow(multiply, schema).groupBy("block").applyInArrow(add, schema).collect()
     product = np.zeros(factor.shape)
-    for row in sums:
-        part = np.frombuffer(row.part, np.float32).reshape(-1, width)
-        product[row.block * block : row.block * block + len(part)] = part
+    for found in texts.mapInArrow(multiply, schema).repartition("block").mapInArrow(add, schema).collect():
+        part = np.frombuffer(found.part, np.float32).reshape(-1, width)
+        product[found.block : found.block + len(part)] = part
     return product
 
 
-def latent_space(documents: DataFrame, totals: np.ndarray, settings: Retrieval, seed: int = 7) -> LatentSpace:
-    """Fit the latent space on a sample of `documents` (doc_id, text).
+def latent_space(texts: DataFrame, totals: np.ndarray, settings: Retrieval, seed: int = 7) -> LatentSpace:
+    """Fit the latent space on all passages of `texts` (from `bucketed`).
 
     It holds the leading right singular vectors of the corpus passages, by
-    randomised range finding, each divided by its singular value: what all texts of
-    a language share then counts no more than what only some of them do.
+    randomised range finding and a Nystrom approximation, each divided by its
+    singular value: what all texts of a language share then counts no more than what
+    only some of them do.
     """
-    frequent = np.argsort(-totals[:-2], kind="stable")[: settings.vocabulary]
+    frequent = np.argsort(-totals[:-1], kind="stable")[: settings.vocabulary]
     frequent = np.sort(frequent[totals[frequent] > 1])
     row = np.zeros(settings.buckets, np.int32)
     row[frequent] = np.arange(1, len(frequent) + 1)
-    weights = np.sqrt(inverse_frequencies(totals))
-    share = min(1.0, settings.sample_words / max(1, int(totals[-1])))
-    passages = corpus_passages(documents, share, row, weights, settings).repartition(8)
-    passages = storage.save_and_read(passages, storage.scratch_dir(documents.sparkSession, "latent-space"), "passages")
+    weights = np.append(0, np.sqrt(inverse_frequencies(totals))[frequent])
     sketch = np.random.default_rng(seed).standard_normal((len(frequent) + 1, settings.dimensions + 8)).astype(np.float32)
-    for _ in range(2):
-        sketch = np.linalg.qr(_gram_product(passages, sketch))[0].astype(np.float32)
-    squares, vectors = np.linalg.eigh(sketch.T @ _gram_product(passages, sketch))
-    kept = np.flatnonzero(squares > 1e-4 * max(squares[-1], 1e-9))[-settings.dimensions :]
-    places = sketch @ (vectors[:, kept] / np.sqrt(squares[kept]))
-    places[0] = 0
-    places[1:] *= weights[frequent][:, None]
-    return LatentSpace(row, places.astype(np.float32))
+    sketch = np.linalg.qr(_gram_product(texts, row, weights, sketch, settings))[0].astype(np.float32)
+    product = _gram_product(texts, row, weights, sketch, settings)
+    inner = sketch.T.astype(np.float64) @ product
+    sizes, turns = np.linalg.eigh((inner + inner.T) / 2)
+    known = sizes > 1e-5 * max(sizes[-1], 1e-9)
+    vectors, roots, _ = np.linalg.svd(product @ (turns[:, known] / np.sqrt(sizes[known])), full_matrices=False)
+    kept = np.flatnonzero(roots**2 > 1e-4 * max(roots.max(initial=0.0) ** 2, 1e-9))[: settings.dimensions]
+    places = vectors[:, kept] / roots[kept]
+    return LatentSpace(row, (places * weights[:, None]).astype(np.float32))
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
@@ -329,7 +371,7 @@ class Searcher:
         for first in range(0, len(texts), 2048):
             starts = np.arange(first, min(first + 2048, len(texts)))
             stop = min(starts[-1] + longest, len(texts))
-            blocks = np.add.reduceat(self.latent.of(buckets[edges[first] : edges[stop]]), edges[first:stop] - edges[first])
+            blocks = _run_sums(self.latent.vectors, self.latent.row[buckets[edges[first] : edges[stop]]], edges[first:stop] - edges[first], edges[first + 1 : stop + 1] - edges[first], self.settings.step)
             sums = np.zeros((len(blocks) + 1, blocks.shape[1]), np.float32)
             np.cumsum(blocks, axis=0, out=sums[1:])
             for steps in np.unique(np.concatenate([group.steps for group in self.groups])):
@@ -379,8 +421,9 @@ class Searcher:
 
 def searcher(documents: DataFrame, benchmark: DataFrame, settings: Retrieval = Retrieval()) -> Searcher:
     """Prepare the search of `documents` (doc_id, text) for the passages of `benchmark` (item_id, text)."""
-    totals = document_frequencies(documents, settings.buckets)
-    inverse, latent = inverse_frequencies(totals), latent_space(documents, totals, settings)
+    texts = storage.save_and_read(bucketed(documents, settings.buckets), storage.scratch_dir(documents.sparkSession, "latent-space"), "texts")
+    totals = document_frequencies(texts, settings.buckets)
+    inverse, latent = inverse_frequencies(totals), latent_space(texts, totals, settings)
     return Searcher(passage_groups(benchmark, inverse, latent, settings), inverse, latent, settings)
 
 

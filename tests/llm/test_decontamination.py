@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from fleetcast.llm import decontamination as dc
 from tests.llm.tables import documents, prose
 
@@ -79,3 +81,24 @@ def test_passages_rewritten_with_words_of_the_same_company_are_found(spark):
     assert found == {(400, 0), (401, 1), (402, 2)}
     by_shared_words = dc.Retrieval(dimensions=20, cosine=2.0)
     assert dc.find_leaks(docs, items, by_shared_words).count() == 0
+
+
+def test_the_latent_space_is_fitted_on_every_passage(spark):
+    """Its matrix product against one over all passages; two long documents hold half of the words."""
+    settings, rng = dc.Retrieval(buckets=1 << 12, passage_words=8), random.Random(3)
+    topics = [prose(7000 + k, 6).split() for k in range(4)]
+    texts = [" ".join(rng.choice(topics[k % 3]) for _ in range(20)) for k in range(60)]
+    texts += [" ".join(rng.choice(topics[3]) for _ in range(600)) for _ in range(2)] + [None, ""]
+    words = dc.bucketed(documents(spark, texts), settings.buckets)
+    totals = dc.document_frequencies(words, settings.buckets)
+    assert totals[-1] == len(texts)
+    row = np.where(totals[:-1] > 0, np.cumsum(totals[:-1] > 0), 0)
+    weights = np.append(0, np.sqrt(dc.inverse_frequencies(totals))[row > 0])
+    factor = np.random.default_rng(0).standard_normal((len(weights), 5))
+
+    passages = []
+    for text in filter(None, texts):
+        places = row[dc._bucket(dc._hashes(text), settings.buckets)]
+        passages += [np.bincount(places[k : k + 8], minlength=len(weights)) * weights for k in range(0, len(places), 8)]
+    matrix = np.array([passage / np.linalg.norm(passage) for passage in passages])
+    assert np.allclose(dc._gram_product(words, row, weights, factor, settings), matrix.T @ (matrix @ factor), atol=1e-3)
