@@ -80,15 +80,19 @@ class LatentSpace:
 class PassageGroup:
     """Benchmark passages that are compared with windows at once.
 
-    Rows of `parts` belong to buckets by `row` (0: none of them): the share of each
-    passage's vector that one such word covers.  `norms` are the lengths of the
+    `row` gives each bucket a number (0: in no passage).  Entries from `starts[r]` to
+    `starts[r + 1]` belong to number r: `parts` is the share of the vector of passage
+    `owners` that one such word covers, and `most` the largest of them.  `norms` are the lengths of the
     passages' vectors, `steps` those of their windows, and `places` where the
     passages lie in the latent space, at length one.
     """
 
     passages: list[Passage]
     row: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
     parts: np.ndarray
+    most: np.ndarray
     norms: np.ndarray
     steps: np.ndarray
     places: np.ndarray
@@ -129,11 +133,11 @@ def bucketed(documents: DataFrame, buckets: int) -> DataFrame:
 
 
 def _word_lists(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Buckets and offsets of texts from `bucketed`, about half a million words at a time."""
+    """Buckets and offsets of texts from `bucketed`, about a quarter of a million words at a time."""
     kind = np.min_scalar_type(buckets - 1)
     for batch in batches:
         sizes = pc.binary_length(batch.column("words")).to_numpy(zero_copy_only=False) // kind.itemsize
-        cuts = np.append(np.flatnonzero(np.diff(np.cumsum(sizes) >> 19, prepend=-1)), len(sizes))
+        cuts = np.append(np.flatnonzero(np.diff(np.cumsum(sizes) >> 18, prepend=-1)), len(sizes))
         for first, stop in zip(cuts[:-1], cuts[1:]):
             data = b"".join(batch.column("words").slice(first, stop - first).to_pylist())
             yield np.frombuffer(data, kind).astype(np.int64), np.append(0, np.cumsum(sizes[first:stop]))
@@ -204,7 +208,7 @@ def _gram_product(texts: DataFrame, row: np.ndarray, weights: np.ndarray, factor
         return pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(parts, pa.binary())], ["block", "part"])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(factor.shape, np.float64)
+        total = np.zeros(weighted.shape, np.float64)
         for words, offsets in _word_lists(batches, settings.buckets):
             if not len(words):
                 continue
@@ -216,7 +220,7 @@ def _gram_product(texts: DataFrame, row: np.ndarray, weights: np.ndarray, factor
             # Row 0 is for the padding of runs.
             inner = np.zeros((len(starts) + 1, width), np.float32)
             inner[1:] = _run_sums(weighted, rows, starts, np.append(starts[1:], len(rows)), settings.passage_words) / lengths[:, None] ** 2
-            order = np.argsort(rows.astype(np.min_scalar_type(len(factor))), kind="stable")
+            order = np.argsort(rows.astype(np.min_scalar_type(len(weighted))), kind="stable")
             order = order[np.searchsorted(rows[order], 1) :]
             at, owners = rows[order], np.cumsum(heads)[order]
             firsts = np.flatnonzero(np.diff(at, prepend=0))
@@ -302,7 +306,9 @@ def passage_groups(benchmark: DataFrame, inverse: np.ndarray, latent: LatentSpac
         steps = np.array([(len(p.words) + settings.step - 2) // settings.step + 1 for p in some])
         places = np.array([latent.of(words).sum(axis=0) for words in buckets])
         places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
-        groups.append(PassageGroup(some, row, parts, norms, steps, places.astype(np.float32)))
+        numbers, owners = np.nonzero(parts)
+        starts = np.searchsorted(numbers, np.arange(len(parts) + 1))
+        groups.append(PassageGroup(some, row, starts, owners, parts[numbers, owners], parts.max(axis=1), norms, steps, places.astype(np.float32)))
     return groups
 
 
@@ -343,12 +349,11 @@ class Searcher:
         # Windows end where the last of their blocks does; `edges[b]` is the end of block b - 1.
         edges = np.append(starts, len(found.hashes))
         buckets = _bucket(found.hashes, self.settings.buckets)
-        squares = np.append(0, np.cumsum(self.inverse[buckets] ** 2, dtype=float))
         yield from self._alike(buckets, edges, texts, last)
         for group in self.groups:
             rows = group.row[buckets]
             # No passage can be covered further than by the most that each word covers of any.
-            most = np.append(0, np.cumsum(group.parts.max(axis=1)[rows], dtype=float))
+            most = np.append(0, np.cumsum(group.most[rows], dtype=float))
             stops = np.minimum(np.arange(len(starts)) + group.steps.max(), last)
             reach = most[edges[stops]] - most[starts] >= self.settings.coverage - 1e-3
             for first in range(0, len(starts), 4096):
@@ -362,7 +367,7 @@ class Searcher:
                     covered = sums[np.ix_(ends - first, passages)] - sums[np.ix_(near - first, passages)]
                     for a, b in np.argwhere(covered >= self.settings.coverage):
                         start, end, k = starts[near[a]], edges[ends[a]], passages[b]
-                        cosine = covered[a, b] * group.norms[k] / np.sqrt(squares[end] - squares[start])
+                        cosine = covered[a, b] * group.norms[k] / np.sqrt(np.sum(self.inverse[buckets[start:end]] ** 2, dtype=float))
                         yield int(texts[near[a]]), int(start), int(end), min(1.0, float(cosine)), group.passages[k]
 
     def _alike(self, buckets: np.ndarray, edges: np.ndarray, texts: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, int, int, float, Passage]]:
@@ -390,15 +395,16 @@ class Searcher:
         count = int(stops.max()) - first
         open_windows = np.bincount(near - first, minlength=count + 1) - np.bincount(stops - first, minlength=count + 1)
         chosen = first + np.flatnonzero(np.cumsum(open_windows)[:-1])
-        sums = np.zeros((count + 1, group.parts.shape[1]))
+        sums = np.zeros((count + 1, len(group.passages)))
         for k in range(0, len(chosen), 512):
             some = chosen[k : k + 512]
             sizes = edges[some + 1] - edges[some]
             at = rows[np.repeat(edges[some] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-            owners, at = np.repeat(some, sizes)[at > 0], at[at > 0]
-            heads = np.flatnonzero(np.diff(owners, prepend=-1))
-            if len(heads):
-                sums[owners[heads] - first + 1] = np.add.reduceat(group.parts[at], heads)
+            # Only the passages that hold a word are touched for it.
+            held = group.starts[at + 1] - group.starts[at]
+            entries = np.repeat(group.starts[at] - np.cumsum(held) + held, held) + np.arange(held.sum())
+            cells = np.repeat(np.repeat(np.arange(len(some)), sizes) * sums.shape[1], held) + group.owners[entries]
+            sums[some - first + 1] = np.bincount(cells, group.parts[entries], len(some) * sums.shape[1]).reshape(len(some), -1)
         return np.cumsum(sums, axis=0, out=sums)
 
     def leaks(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float, bool]]:

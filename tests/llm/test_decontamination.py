@@ -102,3 +102,11 @@ def test_the_latent_space_is_fitted_on_every_passage(spark):
         passages += [np.bincount(places[k : k + 8], minlength=len(weights)) * weights for k in range(0, len(places), 8)]
     matrix = np.array([passage / np.linalg.norm(passage) for passage in passages])
     assert np.allclose(dc._gram_product(words, row, weights, factor, settings), matrix.T @ (matrix @ factor), atol=1e-3)
+
+
+def test_shares_are_kept_only_for_words_that_a_passage_holds(spark):
+    """A table of all words by all passages would grow with the square of the benchmark."""
+    passages = [prose(8000 + k, 30) for k in range(20)]
+    search = dc.searcher(documents(spark, passages), benchmark(spark, list(enumerate(passages))))
+    assert [len(group.passages) for group in search.groups] == [20]
+    assert 0 < search.groups[0].parts.size <= 20 * 30
